@@ -8,6 +8,7 @@ restarted driver can read it.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -15,13 +16,21 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be configured.  A local-mode session without one
+    (a single machine, as in tests) gets a fresh scratch folder, set once
+    for the session.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder configured: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
