@@ -45,41 +45,56 @@ def _fields(text: Column) -> Column:
     )
 
 
+def _unquote_null(f: Column) -> Column:
+    """A raw field without its quotes (inner ``""`` read as ``"``), the text ``null`` as NULL."""
+    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(f.startswith('"'), inner).otherwise(f)
+    return F.when(value == F.lit("null"), F.lit(None).cast("string")).otherwise(value)
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_kind`` (``skip``, ``record`` or ``reject``) and, for records, the typed columns.
+    """Add ``_kind`` (``skip``, ``record`` or ``reject``) and the sixteen typed columns.
 
-    Extra input columns pass through.
+    Typed columns are meaningful only for records.  Each stage (the split,
+    each unquoted field, the kind) is its own column, so the optimizer
+    evaluates every expensive expression once per line.  Extra input columns
+    pass through.
     """
-    text = _without_cr(F.col(line_col))
-    staged = lines.withColumn("_text", text)
-    staged = staged.withColumn(
-        "_raw",
-        F.when(F.col("_text").rlike(WELL_FORMED), _fields(F.col("_text"))),
+    staged = lines.withColumn("_text", _without_cr(F.col(line_col)))
+    staged = staged.withColumn("_raw", F.when(F.col("_text").rlike(WELL_FORMED), _fields(F.col("_text"))))
+    staged = staged.withColumns({
+        "_n": F.size("_raw"),
+        "_tail": F.get("_raw", _N),
+        **{f"_v{i}": _unquote_null(F.get("_raw", i)) for i in range(_N)},
+    })
+    v = [F.col(f"_v{i}") for i in range(_N)]
+    shape_ok = F.col("_raw").isNotNull() & (
+        (F.col("_n") == _N) | ((F.col("_n") == _N + 1) & (F.col("_tail") == F.lit("")))
     )
-    values = F.transform(
-        "_raw",
-        lambda f: F.when(_unquote_expr(f) == F.lit("null"), F.lit(None).cast("string")).otherwise(_unquote_expr(f)),
-    )
-    staged = staged.withColumn("_vals", values)
-    n = F.size("_raw")
-    shape_ok = (n == _N) | ((n == _N + 1) & (F.element_at("_raw", _N + 1) == F.lit("")))
-    v = [F.col("_vals")[i] for i in range(_N)]
-    numbers_ok = v[_DISTANCE].isNull() | (v[_DISTANCE].rlike(INTEGER_TEXT) & v[_DISTANCE].try_cast("int").isNotNull())
+    distance = v[_DISTANCE]
+    numbers_ok = distance.isNull() | (distance.rlike(INTEGER_TEXT) & distance.try_cast("int").isNotNull())
     for i in _MEASURES:
         numbers_ok = numbers_ok & (v[i].isNull() | v[i].rlike(DOUBLE_TEXT))
-    parsed = F.col("_raw").isNotNull() & shape_ok & numbers_ok
     skipped = (F.col("_text") == F.lit("")) | (F.col("_text") == F.lit(LOG_HEADER))
-    kind = F.when(skipped, F.lit("skip")).when(parsed, F.lit("record")).otherwise(F.lit("reject"))
-    typed = {
-        name: F.when(kind == F.lit("record"), v[i].try_cast(dtype))
-        for i, (name, dtype) in enumerate(LOG_COLUMNS)
-    }
-    return staged.withColumn("_kind", kind).withColumns(typed).drop("_text", "_raw", "_vals")
+    kind = (
+        F.when(skipped, F.lit("skip"))
+        .when(F.coalesce(shape_ok & numbers_ok, F.lit(False)), F.lit("record"))
+        .otherwise(F.lit("reject"))
+    )
+    staged = staged.withColumn("_kind", kind)
+    typed = {name: F.col(f"_v{i}").try_cast(dtype) for i, (name, dtype) in enumerate(LOG_COLUMNS)}
+    return staged.withColumns(typed).drop("_text", "_raw", "_n", "_tail", *[f"_v{i}" for i in range(_N)])
 
 
-def _unquote_expr(f: Column) -> Column:
-    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    return F.when(f.startswith('"'), inner).otherwise(f)
+def rows_of_kind(classified: DataFrame, kind: str, columns: tuple[str, ...]) -> DataFrame:
+    """The ``columns`` of the lines of one kind.
+
+    A generator that yields zero or one row per line picks them, rather than
+    a filter: a filter on the kind would be pushed below the parse and
+    repeat it inside the predicate.
+    """
+    picked = F.when(F.col("_kind") == F.lit(kind), F.array(F.struct(*columns)))
+    return classified.select(F.inline(picked))
 
 
 def scan_emission_log(lines: DataFrame) -> DataFrame:
@@ -87,20 +102,14 @@ def scan_emission_log(lines: DataFrame) -> DataFrame:
 
     ``lines`` has columns log_file, line_no and line.
     """
-    return (
-        classify_lines(lines.select("log_file", "line_no", "line"))
-        .filter(F.col("_kind") == F.lit("record"))
-        .select("log_file", "line_no", *LOG_COLUMN_NAMES)
-    )
+    classified = classify_lines(lines.select("log_file", "line_no", "line"))
+    return rows_of_kind(classified, "record", ("log_file", "line_no") + LOG_COLUMN_NAMES)
 
 
 def emission_log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank, a header, nor a parseable record, copied unchanged."""
-    return (
-        classify_lines(lines.select("log_file", "line_no", "line"))
-        .filter(F.col("_kind") == F.lit("reject"))
-        .select("log_file", "line_no", "line")
-    )
+    classified = classify_lines(lines.select("log_file", "line_no", "line"))
+    return rows_of_kind(classified, "reject", ("log_file", "line_no", "line"))
 
 
 def read_log_records(spark: SparkSession, path: str) -> DataFrame:
@@ -109,8 +118,4 @@ def read_log_records(spark: SparkSession, path: str) -> DataFrame:
     Lines are parsed independently, so this needs no numbering and no shuffle.
     """
     lines = spark.read.text(path).select(F.col("value").alias("line"))
-    return (
-        classify_lines(lines)
-        .filter(F.col("_kind") == F.lit("record"))
-        .select(*LOG_COLUMN_NAMES)
-    )
+    return rows_of_kind(classify_lines(lines), "record", LOG_COLUMN_NAMES)
