@@ -28,7 +28,7 @@ from contrail.settings import EMISSION_TOPIC, FLIGHT_TOPIC
 from contrail.sinks.archive import read_archive, write_archive
 from contrail.sinks.emission_log import write_emission_log
 from contrail.sinks.messages import publish, read_published, to_messages
-from contrail.sinks.reports import read_report, write_report
+from contrail.sinks.reports import read_report, write_report, write_reports_concurrently
 from contrail.sources.emission_log import classify_lines, read_log_records
 from contrail.sources.snapshots import archive_cut_off, explode_snapshots, recover_archive_objects, unreadable_snapshots
 from contrail.sources.tables import read_table
@@ -90,29 +90,41 @@ def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_emission_reports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Parse an emission log once and write the seven mean reports and three distance listings under ``out``.
 
-    Returns the mean reports as (report, group_value, avg_co2_per_pax).
-    Rejected lines are written to ``out/rejects``.  Any existing report path
-    fails the job.
+    The lines are parsed in one pass into ``out/_lines``, partitioned by kind:
+    ``_kind=record`` holds the typed records every report reads (only the
+    columns it needs), ``_kind=reject`` the rejected lines.  The mean reports
+    come from one aggregation; the ten report files are written by
+    concurrent jobs.  Any existing report path fails the job.  Returns the
+    mean reports as (report, group_value, avg_co2_per_pax).
     """
+    lines_path, means_path = f"{out}/_lines", f"{out}/_means"
     classified = classify_lines(lines.select("log_file", "line_no", "line"))
-    parsed_path, rejects_path, means_path = f"{out}/_parsed", f"{out}/rejects", f"{out}/_means"
-    classified.filter(F.col("_kind") == "record").select(*LOG_COLUMN_NAMES).write.parquet(parsed_path)
-    classified.filter(F.col("_kind") == "reject").select("log_file", "line_no", "line").write.parquet(rejects_path)
-    parsed = spark.read.parquet(parsed_path)
+    classified.select("_kind", "log_file", "line_no", "line", *LOG_COLUMN_NAMES).write.partitionBy("_kind").parquet(lines_path)
+    parsed = spark.read.parquet(lines_path).filter(F.col("_kind") == "record").select(*LOG_COLUMN_NAMES)
 
     all_mean_reports(parsed, MEAN_REPORTS).write.parquet(means_path)
     means = spark.read.parquet(means_path)
-    for label, column in MEAN_REPORTS:
-        report = means.filter(F.col("report") == label).select(
-            F.col("group_value").alias(column), "avg_co2_per_pax"
-        )
-        write_report(report, f"{out}/{REPORT_PREFIX}{label}", [F.col(column).asc_nulls_first()])
-    for label, band in BAND_REPORTS:
-        listing = band_listing(parsed, band)
-        write_report(listing, f"{out}/{REPORT_PREFIX}{label}", listing_order(), single_file=False)
+
+    def mean_report(label: str, column: str):
+        report = means.filter(F.col("report") == label).select(F.col("group_value").alias(column), "avg_co2_per_pax")
+        return lambda: write_report(report, f"{out}/{REPORT_PREFIX}{label}", [F.col(column).asc_nulls_first()])
+
+    def listing(label: str, band: str):
+        rows = band_listing(parsed, band)
+        return lambda: write_report(rows, f"{out}/{REPORT_PREFIX}{label}", listing_order(), single_file=False)
+
+    write_reports_concurrently(
+        [mean_report(label, column) for label, column in MEAN_REPORTS]
+        + [listing(label, band) for label, band in BAND_REPORTS]
+    )
     return means.select("report", "group_value", "avg_co2_per_pax")
 
 
+def emission_log_rejects_of(out: str) -> str:
+    """Where :func:`run_emission_reports` keeps the rejected lines of the log it parsed."""
+    return f"{out}/_lines/_kind=reject"
+
+
 def emission_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole report job over the landed emission log lines."""
     return run_emission_reports(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,17 +13,28 @@ from pyspark.sql import types as T
 def write_report(df: DataFrame, path: str, order: Sequence[Column], single_file: bool = True) -> None:
     """Write ``df`` sorted by ``order`` as headerless comma CSV at ``path``; fails if ``path`` exists.
 
-    ``single_file`` gathers the report into one file, which suits aggregates
-    (one row per group).  Listings that grow with the data keep
-    ``single_file=False``: a range-partitioned global sort writes part files
-    whose name order is the row order, with no single task holding them all.
+    ``single_file`` gathers the report into one partition and sorts it there,
+    which suits aggregates (one row per group) and needs no sampling pass.
+    Listings that grow with the data keep ``single_file=False``: a
+    range-partitioned global sort writes part files whose name order is the
+    row order, with no single task holding them all.
     """
-    ordered = df.orderBy(*order)
     if single_file:
-        ordered = ordered.coalesce(1)
+        ordered = df.repartition(1).sortWithinPartitions(*order)
+    else:
+        ordered = df.orderBy(*order)
     ordered.write.mode("errorifexists").option("header", "false").csv(path)
 
 
+def write_reports_concurrently(writes: Sequence[Callable[[], None]], parallelism: int = 4) -> None:
+    """Run independent report writes as concurrent Spark jobs; the first failure is raised after all end."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(writes)))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A single-file report read back in line order with a 1-based ``line_no``; empty fields read as NULL."""
     rows = spark.read.schema(schema).option("header", "false").csv(path)

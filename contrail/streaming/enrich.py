@@ -68,10 +68,12 @@ def start_emission_stream(
 
 
 def batch_counts_columns():
+    """Per-batch counts: messages (not the end marker), decoded (one JSON object) and rejected (neither)."""
     value = F.col("value")
     return (
         F.count_if(~is_end_marker(value)).alias("messages"),
         F.count_if(is_json_object(value)).alias("decoded"),
+        F.count_if(~is_end_marker(value) & ~is_json_object(value)).alias("rejected"),
     )
 
 
@@ -101,13 +103,10 @@ class EnrichmentJob:
         batch = batch.select("msg_id", "kafka_partition", "kafka_offset", "value").persist()
         try:
             counts = Observation(f"counts_{batch_id}")
-            decoded = decode_flights(batch.observe(counts, *batch_counts_columns()), keep=("msg_id",))
-            decoded = decoded.withColumn("_route", F.col("parsed") & route_present())
+            observed = batch.observe(counts, *batch_counts_columns())
+            decoded = decode_flights(observed, keep=("msg_id",)).filter(F.col("parsed") & route_present())
             records = (
-                enrich_routes(
-                    project_routes(decoded.filter(F.col("_route"))),
-                    self.lookups.known_airports, self.lookups.fuel, self.factors,
-                )
+                enrich_routes(project_routes(decoded), self.lookups.known_airports, self.lookups.fuel, self.factors)
                 .select(*RECORD_COLUMN_NAMES)
                 .persist()
             )
@@ -115,13 +114,12 @@ class EnrichmentJob:
             if routes:
                 records.write.mode("overwrite").parquet(f"{self.out}/records/batch={batch_id}")
                 write_emission_log(records.select(*LOG_COLUMN_NAMES), f"{self.out}/log/batch={batch_id}", mode="overwrite")
-            rejects = message_rejects(batch)
-            if not rejects.isEmpty():
-                rejects.write.mode("overwrite").parquet(f"{self.out}/rejects/batch={batch_id}")
-            observed = counts.get
-            if observed.get("messages", 0):
+            observed_counts = counts.get
+            if observed_counts.get("rejected", 0):
+                message_rejects(batch).write.mode("overwrite").parquet(f"{self.out}/rejects/batch={batch_id}")
+            if observed_counts.get("messages", 0):
                 self.spark.createDataFrame(
-                    [(int(batch_id), int(observed["messages"]), int(observed["decoded"]), int(routes))],
+                    [(int(batch_id), int(observed_counts["messages"]), int(observed_counts["decoded"]), int(routes))],
                     "batch_id long, messages long, decoded long, routes long",
                 ).write.mode("overwrite").parquet(f"{self.out}/counts/batch={batch_id}")
             records.unpersist()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.settings import DEFAULT_TRIGGER, FLIGHT_TOPIC
@@ -29,20 +30,21 @@ class SnapshotIngestJob:
     def process_batch(self, snapshots: DataFrame, batch_id: int) -> None:
         snapshots = snapshots.select("snapshot_id", "body").persist()
         try:
-            records = explode_snapshots(snapshots)
+            counts = Observation(f"snapshot_counts_{batch_id}")
+            records = explode_snapshots(snapshots).observe(counts, F.count(F.lit(1)).alias("records"))
             records_path = f"{self.out}/records/batch={batch_id}"
             records.write.mode("overwrite").parquet(records_path)
-            landed = self.spark.read.parquet(records_path)
-            if not landed.isEmpty():
+            if counts.get.get("records", 0):
+                landed = self.spark.read.parquet(records_path)
                 write_archive(landed, f"{self.out}/archive", mode="overwrite")
                 messages = to_messages(landed, FLIGHT_TOPIC, "record")
                 if self.bootstrap_servers:
                     publish(messages, bootstrap_servers=self.bootstrap_servers)
                 else:
                     messages.write.mode("overwrite").parquet(f"{self.out}/topic/batch={batch_id}")
-            bad = unreadable_snapshots(snapshots).select("snapshot_id")
-            if not bad.isEmpty():
-                bad.write.mode("overwrite").parquet(f"{self.out}/unreadable/batch={batch_id}")
+            unreadable_snapshots(snapshots).select("snapshot_id").write.mode("overwrite").parquet(
+                f"{self.out}/unreadable/batch={batch_id}"
+            )
         finally:
             snapshots.unpersist()
 

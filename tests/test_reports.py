@@ -14,6 +14,7 @@ from contrail.plans.reports import (
 from contrail.schemas import LOG_SCHEMA
 from contrail.sinks.reports import read_report, write_report
 from contrail.plans.jobs import REPORT_SCHEMA, run_emission_reports
+from contrail.sources.emission_log import emission_log_rejects
 
 
 def _record(call, op, icao, frm, to, km, co2, from_country="A", to_country="B", ac_type="T1"):
@@ -77,8 +78,8 @@ def test_report_file_is_sorted_single_and_refuses_existing_path(spark, tmp_path)
     assert [r.aircraft_type for r in read_report(spark, path, REPORT_SCHEMA).collect()] == [None, "A", "B", "a,b"]
 
 
-def test_report_job_writes_ten_reports(spark, small_tables, tmp_path):
-    lines = spark.read.parquet(f"{small_tables}/emission_log_lines.parquet")
+def test_report_job_writes_ten_reports(spark, data_root, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/emission_log_lines.parquet")
     out = str(tmp_path / "reports")
     means = run_emission_reports(spark, lines, out)
     names = {p.name for p in (tmp_path / "reports").iterdir()}
@@ -86,7 +87,11 @@ def test_report_job_writes_ten_reports(spark, small_tables, tmp_path):
         assert f"CO2PerPax_{label}" in names
     for label in ("DistanceLocal", "DistanceMedium", "DistanceLarge"):
         assert f"CO2PerPax_{label}" in names
-    assert "rejects" in names
+    assert "_lines" in names
+    expected_rejects = emission_log_rejects(lines).count()
+    reject_dir = tmp_path / "reports" / "_lines" / "_kind=reject"
+    landed = spark.read.parquet(str(reject_dir)).count() if reject_dir.exists() else 0
+    assert landed == expected_rejects
     assert {r.report for r in means.select("report").distinct().collect()} == {l for l, _ in MEAN_REPORTS}
     with pytest.raises(Exception):
         run_emission_reports(spark, lines, out)
