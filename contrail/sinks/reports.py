@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Headerless comma CSV; text holding a comma, quote or line break is quoted with inner quotes doubled.
+REPORT_CSV_OPTIONS = {"header": "false", "sep": ",", "quote": '"', "escape": '"'}
+
+
 def write_report(df: DataFrame, path: str, order: Sequence[Column], single_file: bool = True) -> None:
     """Write ``df`` sorted by ``order`` as headerless comma CSV at ``path``; fails if ``path`` exists.
 
@@ -23,7 +27,7 @@ def write_report(df: DataFrame, path: str, order: Sequence[Column], single_file:
         ordered = df.repartition(1).sortWithinPartitions(*order)
     else:
         ordered = df.orderBy(*order)
-    ordered.write.mode("errorifexists").option("header", "false").csv(path)
+    ordered.write.mode("errorifexists").options(**REPORT_CSV_OPTIONS).csv(path)
 
 
 def write_reports_concurrently(writes: Sequence[Callable[[], None]], parallelism: int = 4) -> None:
@@ -37,7 +41,7 @@ def write_reports_concurrently(writes: Sequence[Callable[[], None]], parallelism
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A single-file report read back in line order with a 1-based ``line_no``; empty fields read as NULL."""
-    rows = spark.read.schema(schema).option("header", "false").csv(path)
+    rows = spark.read.schema(schema).options(**REPORT_CSV_OPTIONS).csv(path)
     rows = rows.withColumn("_pos", F.monotonically_increasing_id())
     line_no = F.row_number().over(Window.orderBy("_pos")).cast("int")
     return rows.select(line_no.alias("line_no"), *schema.fieldNames())

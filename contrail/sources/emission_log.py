@@ -35,7 +35,8 @@ _MEASURES = tuple(i for i, (_, t) in enumerate(LOG_COLUMNS) if t.typeName() == "
 
 
 def _without_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    """The line without one trailing carriage return (``\\z`` is the very end of the text)."""
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def _fields(text: Column) -> Column:
