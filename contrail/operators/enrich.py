@@ -35,15 +35,6 @@ def fuel_profiles_for_join(fuel_lookup: DataFrame, max_rows: int = MAX_BROADCAST
     return bounded_broadcast(marked, max_rows)
 
 
-def _airport_side(known: DataFrame, end: str) -> DataFrame:
-    return known.select(
-        F.col("ident").alias(f"{end}_airport"),
-        F.col("latitude_deg").alias(f"{end}_latitude"),
-        F.col("longitude_deg").alias(f"{end}_longitude"),
-        F.col("iso_country").alias(f"_{end}_iso"),
-    )
-
-
 def both_ends_known() -> Column:
     return F.col("from_latitude").isNotNull() & F.col("to_latitude").isNotNull()
 
@@ -53,17 +44,25 @@ def with_airports(routes: DataFrame, known: DataFrame) -> DataFrame:
 
     ``known`` comes from :func:`known_airports`.  An end is known when its code
     matches an ident exactly and that airport has coordinates; unknown ends get
-    NULL coordinates.  Countries are set only when both ends are known.
+    NULL coordinates.  Countries are set only when both ends are known.  Both
+    ends join the same lookup under two aliases, so one broadcast serves both.
     """
+    origin, destination = known.alias("_o"), known.alias("_d")
     joined = (
-        routes.join(_airport_side(known, "from"), "from_airport", "left")
-        .join(_airport_side(known, "to"), "to_airport", "left")
+        routes.alias("_r")
+        .join(origin, F.col("_r.from_airport") == F.col("_o.ident"), "left")
+        .join(destination, F.col("_r.to_airport") == F.col("_d.ident"), "left")
+    )
+    both = F.col("_o.latitude_deg").isNotNull() & F.col("_d.latitude_deg").isNotNull()
+    return joined.select(
+        "_r.*",
+        F.col("_o.latitude_deg").alias("from_latitude"),
+        F.col("_o.longitude_deg").alias("from_longitude"),
+        F.col("_d.latitude_deg").alias("to_latitude"),
+        F.col("_d.longitude_deg").alias("to_longitude"),
+        F.when(both, F.col("_o.iso_country")).alias("from_country"),
+        F.when(both, F.col("_d.iso_country")).alias("to_country"),
     )
-    both = both_ends_known()
-    return joined.withColumns({
-        "from_country": F.when(both, F.col("_from_iso")),
-        "to_country": F.when(both, F.col("_to_iso")),
-    }).drop("_from_iso", "_to_iso")
 
 
 def with_distance(df: DataFrame) -> DataFrame:
