@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.log_lines import log_line
-from contrail.plans.common import emission_records
+from contrail.plans.common import emission_records, log_records
 from contrail.plans.reports import (
     BAND_REPORTS,
-    LISTING_COLUMNS,
     MEAN_REPORTS,
     all_mean_reports,
+    average_co2,
     band_listing,
     listing_order,
 )
@@ -78,9 +78,6 @@ REPORT_SCHEMA = T.StructType([
 
 def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the mean-by-aircraft-type report as one headerless CSV file and read it back in line order."""
-    from contrail.plans.reports import average_co2
-    from contrail.plans.common import log_records
-
     out = new_work_dir(spark, "report") + f"/{REPORT_PREFIX}PerAircraft"
     report = average_co2(log_records(spark, tables_dir), "aircraft_type")
     write_report(report, out, [F.col("aircraft_type").asc_nulls_first()])

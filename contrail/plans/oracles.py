@@ -46,4 +46,6 @@ ORACLE_SQL: dict[str, str] = {
     "airport_ident_conflicts": quality_sql.AIRPORT_IDENT_CONFLICTS,
     "fuel_profile_rejects": quality_sql.FUEL_PROFILE_REJECTS,
     "flight_message_rejects": quality_sql.FLIGHT_MESSAGE_REJECTS,
+    "late_positions_by_snapshot": quality_sql.LATE_POSITIONS_BY_SNAPSHOT,
+    "duplicate_observations_by_snapshot": quality_sql.DUPLICATE_OBSERVATIONS_BY_SNAPSHOT,
 }

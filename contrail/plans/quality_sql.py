@@ -50,3 +50,20 @@ FLIGHT_MESSAGE_REJECTS = """
 SELECT msg_id, kafka_partition, kafka_offset, value FROM feed_messages
 WHERE value IS DISTINCT FROM 'EOF' AND NOT CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END
 """
+
+LATE_POSITIONS_BY_SNAPSHOT = """
+SELECT snapshot_id, count(*) AS observations,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(position_time) > 60000000) AS late,
+       max(epoch_us(received_at) - epoch_us(position_time)) / 1e6 AS max_delay_seconds
+FROM observations GROUP BY snapshot_id
+"""
+
+DUPLICATE_OBSERVATIONS_BY_SNAPSHOT = """
+WITH copies AS (
+  SELECT snapshot_id, count(*) AS copies FROM observations
+  GROUP BY snapshot_id, seq, aircraft_id, icao_hex, registration, call_sign, from_raw, to_raw, aircraft_type, aircraft_model, aircraft_manufacturer, operated_by, operated_by_icao, airline_country, number_of_engines, aircraft_year, latitude, longitude, altitude, speed, on_ground, position_time, received_at
+)
+SELECT snapshot_id, CAST(sum(copies) AS BIGINT) AS observations, count(*) AS distinct_observations,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated
+FROM copies GROUP BY snapshot_id
+"""

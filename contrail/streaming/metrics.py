@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.routes import route_present
 from contrail.settings import DEFAULT_TRIGGER
-from contrail.sources.messages import decode_flights, is_end_marker, is_json_object
+from contrail.sources.messages import decode_flights, is_end_marker
 
 
 def route_count_columns():
