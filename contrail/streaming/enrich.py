@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.operators.enrich import enrich_routes, fuel_profiles_for_join, known_airports
 from contrail.operators.routes import filter_routes, project_routes, route_present
 from contrail.schemas import LOG_COLUMN_NAMES, RECORD_COLUMN_NAMES
-from contrail.settings import DEFAULT_FACTORS, DEFAULT_TRIGGER, EmissionFactors
+from contrail.operators.log_lines import log_line
+from contrail.settings import DEFAULT_FACTORS, DEFAULT_TRIGGER, EMISSION_TOPIC, EmissionFactors
+from contrail.sinks.messages import publish, to_messages
 from contrail.sinks.emission_log import write_emission_log
 from contrail.sources.messages import decode_flights, is_end_marker, is_json_object, message_rejects
 
@@ -87,17 +89,28 @@ class EnrichmentJob:
     * ``rejects/batch=<id>``  messages that are neither EOF nor one JSON object
     * ``counts/batch=<id>``   messages, decoded messages and routes of the batch
 
+    With ``bootstrap_servers`` each log line is also published to the
+    emission topic under the key ``raw`` (at-least-once, as Kafka sinks are).
+
     Every write overwrites its own batch folder, so a batch replayed after a
     failure replaces its earlier attempt instead of adding to it; together
     with the offsets in the checkpoint this gives exactly-once output.
     Batches with nothing to write write nothing.
     """
 
-    def __init__(self, spark: SparkSession, lookups: Lookups, out: str, factors: EmissionFactors = DEFAULT_FACTORS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lookups: Lookups,
+        out: str,
+        factors: EmissionFactors = DEFAULT_FACTORS,
+        bootstrap_servers: str | None = None,
+    ):
         self.spark = spark
         self.lookups = lookups
         self.out = out
         self.factors = factors
+        self.bootstrap_servers = bootstrap_servers
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("msg_id", "kafka_partition", "kafka_offset", "value").persist()
@@ -114,6 +127,8 @@ class EnrichmentJob:
             if routes:
                 records.write.mode("overwrite").parquet(f"{self.out}/records/batch={batch_id}")
                 write_emission_log(records.select(*LOG_COLUMN_NAMES), f"{self.out}/log/batch={batch_id}", mode="overwrite")
+                if self.bootstrap_servers:
+                    publish(to_messages(records, EMISSION_TOPIC, log_line()), bootstrap_servers=self.bootstrap_servers)
             observed_counts = counts.get
             if observed_counts.get("rejected", 0):
                 message_rejects(batch).write.mode("overwrite").parquet(f"{self.out}/rejects/batch={batch_id}")
