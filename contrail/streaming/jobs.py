@@ -71,9 +71,10 @@ def stream_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole enrichment job: quarantine, enrich, append the log and count, per micro-batch."""
     out = new_work_dir(spark, "enrich_flight_stream")
-    job = EnrichmentJob(spark, _lookups(spark, tables_dir), out)
+    lookups = _lookups(spark, tables_dir)
+    job = EnrichmentJob(spark, lookups, out)
     job.start(_messages(spark, tables_dir), f"{out}/checkpoint", RUN_TO_END).awaitTermination()
-    schema = message_records(spark.createDataFrame([], MESSAGE_SCHEMA), _lookups(spark, tables_dir)).schema
+    schema = message_records(spark.createDataFrame([], MESSAGE_SCHEMA), lookups).schema
     return _read_or_empty(spark, f"{out}/records", RECORD_COLUMN_NAMES, schema)
 
 
