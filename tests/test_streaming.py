@@ -112,3 +112,19 @@ def test_snapshot_ingest_restart(spark, small_tables, tmp_path):
     assert archive.count() == len(expected)
     topic = spark.read.parquet(f"{out}/topic")
     assert topic.filter(F.col("key") == "raw").count() == len(expected)
+
+
+def test_batch_of_only_end_markers_writes_nothing(spark, small_tables, tmp_path):
+    lookups = Lookups.load(airport_lookup(spark, small_tables), fuel_lookup(spark, small_tables))
+    landing = str(tmp_path / "landing")
+    # Invented messages: end markers and an HTML error page only.
+    rows = [(1, "t", 0, 0, "raw", "EOF", None), (2, "t", 0, 1, "raw", "EOF", None),
+            (3, "t", 0, 2, "raw", "<html>busy</html>", None)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(landing)
+    out = tmp_path / "out"
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing)
+    EnrichmentJob(spark, lookups, str(out)).start(stream, str(tmp_path / "checkpoint"), RUN_TO_END).awaitTermination()
+    assert not (out / "records").exists() and not (out / "log").exists()
+    assert spark.read.parquet(str(out / "rejects")).count() == 1
+    counts = spark.read.parquet(str(out / "counts")).first()
+    assert (counts.messages, counts.decoded, counts.routes) == (1, 0, 0)
