@@ -25,8 +25,9 @@ from contrail.workspace import new_work_dir
 
 RUN_TO_END = {"availableNow": True}
 
-# Files per micro-batch when streaming a landed table.
-FILES_PER_BATCH = 1
+# Files per micro-batch when streaming a landed table: bounds the size of one
+# batch without turning a large table into millions of tiny batches.
+FILES_PER_BATCH = 1000
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
