@@ -22,7 +22,7 @@ def central_angle_cos(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
 def arc_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Untruncated great-circle distance in km."""
     degrees = F.degrees(F.acos(central_angle_cos(lat1, lon1, lat2, lon2)))
-    return F.lit(NAUTICAL_MILES_PER_DEGREE) * degrees * F.lit(KM_PER_NAUTICAL_MILE)
+    return F.lit(NAUTICAL_MILES_PER_DEGREE) * F.lit(KM_PER_NAUTICAL_MILE) * degrees
 
 
 def whole_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -51,9 +51,8 @@ WITH airport_first AS (
 ), measured AS (
   SELECT *,
          CASE WHEN both_known THEN CAST(trunc(
-           60.0::DOUBLE * degrees(acos(CASE WHEN raw_cos > 1 THEN 1.0::DOUBLE
-                                            WHEN raw_cos < -1 THEN -1.0::DOUBLE ELSE raw_cos END))
-           * 1.852::DOUBLE) AS INTEGER)
+           60.0::DOUBLE * 1.852::DOUBLE * degrees(acos(CASE WHEN raw_cos > 1 THEN 1.0::DOUBLE
+                                            WHEN raw_cos < -1 THEN -1.0::DOUBLE ELSE raw_cos END))) AS INTEGER)
          ELSE 0 END AS distance_km
   FROM angled
 ), fueled AS (

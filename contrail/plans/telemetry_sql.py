@@ -21,8 +21,8 @@ WITH p AS (
            * cos(radians(longitude) - radians(-3.703790)) AS raw_cos
   FROM observations WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 ), d AS (
-  SELECT *, 60.0::DOUBLE * degrees(acos(CASE WHEN raw_cos > 1 THEN 1.0::DOUBLE WHEN raw_cos < -1 THEN -1.0::DOUBLE
-                                             ELSE raw_cos END)) * 1.852::DOUBLE AS distance_km
+  SELECT *, 60.0::DOUBLE * 1.852::DOUBLE * degrees(acos(CASE WHEN raw_cos > 1 THEN 1.0::DOUBLE WHEN raw_cos < -1 THEN -1.0::DOUBLE
+                                             ELSE raw_cos END)) AS distance_km
   FROM p
 )
 SELECT snapshot_id, seq, aircraft_id, call_sign, latitude, longitude, distance_km
