@@ -2,7 +2,7 @@
 
 import json
 
-from contrail.sources.snapshots import archive_cut_off, explode_snapshots, recover_archive_objects
+from contrail.sources.snapshots import archive_cut_off, explode_snapshots, read_snapshots, recover_archive_objects
 
 # Invented snapshot bodies.
 BODIES = [
@@ -64,3 +64,13 @@ def test_legacy_recovery_edges(spark):
     assert len(rows) == 2
     cut = archive_cut_off(df).first()
     assert cut.objects == 2 and cut.cut_off
+
+
+def test_read_snapshot_files(spark, tmp_path):
+    folder = tmp_path / "snapshots"
+    folder.mkdir()
+    for sid, body in BODIES[:2]:
+        (folder / f"snapshot_{sid}.json").write_text(body)
+    docs = {r.snapshot_id: r.body for r in read_snapshots(spark, str(folder)).collect()}
+    assert docs == {sid: body for sid, body in BODIES[:2]}
+    assert explode_snapshots(read_snapshots(spark, str(folder))).count() == 2

@@ -3,8 +3,11 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from contrail.operators import estimate_emissions
 from contrail.plans.common import airport_lookup, fuel_lookup
-from contrail.schemas import MESSAGE_SCHEMA, RECORD_COLUMN_NAMES
+from contrail.schemas import LOG_COLUMN_NAMES, MESSAGE_SCHEMA, RECORD_COLUMN_NAMES
+from contrail.settings import LOG_HEADER
+from contrail.sinks.emission_log import start_emission_log_stream
 from contrail.sources.emission_log import read_log_records
 from contrail.streaming.enrich import EnrichmentJob, Lookups, message_records, start_emission_stream
 from contrail.streaming.ingest import SnapshotIngestJob
@@ -128,3 +131,25 @@ def test_batch_of_only_end_markers_writes_nothing(spark, small_tables, tmp_path)
     assert spark.read.parquet(str(out / "rejects")).count() == 1
     counts = spark.read.parquet(str(out / "counts")).first()
     assert (counts.messages, counts.decoded, counts.routes) == (1, 0, 0)
+
+
+def test_log_file_sink_restart_neither_loses_nor_repeats(spark, small_tables, tmp_path):
+    observations = spark.read.parquet(f"{small_tables}/observations.parquet")
+    airports, fuel = airport_lookup(spark, small_tables), fuel_lookup(spark, small_tables)
+    expected = _multiset(estimate_emissions(observations, airports, fuel).select(*LOG_COLUMN_NAMES).collect())
+    landing = str(tmp_path / "landing")
+    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream = spark.readStream.schema(observations.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        records = estimate_emissions(stream, airports, fuel).select(*LOG_COLUMN_NAMES)
+        start_emission_log_stream(records, log, checkpoint, RUN_TO_END).awaitTermination()
+
+    _land(spark, observations.filter(F.col("snapshot_id") % 2 == 0), landing, 2)
+    run()
+    run()
+    _land(spark, observations.filter(F.col("snapshot_id") % 2 == 1), landing, 1)
+    run()
+    assert _multiset(read_log_records(spark, log).collect()) == expected
+    for part in (tmp_path / "log").glob("part-*"):
+        assert part.read_text().splitlines()[0] == LOG_HEADER
