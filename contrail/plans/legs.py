@@ -81,3 +81,16 @@ def flight_legs(spark: SparkSession, tables_dir: str, gap_minutes: int = LEG_GAP
     """Continuous flights of each aircraft on each route, with one emission estimate per flight."""
     records = emission_records(spark, tables_dir, keep=("aircraft_id", "position_time"))
     return legs_of(records, gap_minutes)
+
+
+def co2_by_operator_day(spark: SparkSession, tables_dir: str, gap_minutes: int = LEG_GAP_MINUTES) -> DataFrame:
+    """Per operator code and UTC day a leg started: legs, legs with an estimate and their summed CO2.
+
+    Each flight counts once, unlike sums over observations.
+    """
+    legs = flight_legs(spark, tables_dir, gap_minutes)
+    return legs.groupBy("operated_by_icao", F.to_date("leg_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_if(F.col("emission_status") == F.lit("ok")).alias("estimated_legs"),
+        F.sum("co2_flight_total").alias("co2_flight_total"),
+    )

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from contrail.plans.common import emission_records
-from contrail.plans.legs import LEG_GAP_MINUTES, legs_of
+from contrail.plans.legs import LEG_GAP_MINUTES, co2_by_operator_day, flight_legs, legs_of
 
 
 def _python_legs(rows, gap_minutes):
@@ -50,3 +50,18 @@ def test_leg_across_midnight_stays_whole(spark):
         .withColumn("co2_flight_total", F.lit(4.3)).withColumn("flight_seats", F.lit(144.0))
     legs = sorted((r.leg_start, r.observations) for r in legs_of(df).collect())
     assert legs == [(times[0], 3), (times[3], 1)]
+
+
+def test_operator_day_totals_sum_the_legs(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    legs = flight_legs(spark, tables).collect()
+    expected = {}
+    for leg in legs:
+        key = (leg.operated_by_icao, leg.leg_start.date())
+        n, ok, total = expected.get(key, (0, 0, 0.0))
+        expected[key] = (n + 1, ok + (leg.emission_status == "ok"), total + leg.co2_flight_total)
+    got = {(r.operated_by_icao, r.day): (r.legs, r.estimated_legs, r.co2_flight_total) for r in co2_by_operator_day(spark, tables).collect()}
+    assert got.keys() == expected.keys()
+    for key, (n, ok, total) in expected.items():
+        assert got[key][:2] == (n, ok)
+        assert abs(got[key][2] - total) <= 1e-9 * max(1.0, abs(total))
