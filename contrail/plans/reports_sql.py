@@ -25,7 +25,7 @@ WITH texts AS (
                                           THEN replace(substring(f, 2, length(f) - 2), '""', '"')
                                           ELSE f END, 'null')) AS v
   FROM split
-), judged AS (
+), classified AS (
   SELECT *,
     CASE WHEN t = '' OR t = 'CallSign;OperatedBy;OperatedByICAO;AirlineCountry;From;To;Distance;AircraftType;AircraftManufacturer;NumberOfEngines;AircraftYear;FromCountry;ToCountry;CO2PerPax;CO2FlightTotal;FlightSeats'
          THEN 'skip'
@@ -45,7 +45,7 @@ WITH texts AS (
          v[11] AS aircraft_year, v[12] AS from_country, v[13] AS to_country,
          CAST(v[14] AS DOUBLE) AS co2_per_pax, CAST(v[15] AS DOUBLE) AS co2_flight_total,
          CAST(v[16] AS DOUBLE) AS flight_seats
-  FROM judged WHERE kind = 'record'
+  FROM classified WHERE kind = 'record'
 )
 """.replace("__FIELD__", _FIELD).replace("__QUOTED__", _QUOTED).replace("__PLAIN__", _PLAIN).replace(
     "__DOUBLE__", "[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?:NaN|Infinity)"
@@ -53,7 +53,7 @@ WITH texts AS (
 
 EMISSION_LOG_SCAN = PARSED_LOG + "SELECT * FROM log"
 
-EMISSION_LOG_REJECTS = PARSED_LOG + "SELECT log_file, line_no, line FROM judged WHERE kind = 'reject'"
+EMISSION_LOG_REJECTS = PARSED_LOG + "SELECT log_file, line_no, line FROM classified WHERE kind = 'reject'"
 
 
 def _mean_by(column: str) -> str:

@@ -1,6 +1,6 @@
 """Airport and aircraft fuel lookups: one row per key, the earliest row winning.
 
-The reference data files repeat some keys; a plain join would multiply
+The lookup files repeat some keys; a plain join would multiply
 flights, so each lookup is reduced to one row per key at scan time with a
 partial aggregate (``min_by`` over the row order), never with a global sort.
 """
