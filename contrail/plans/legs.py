@@ -37,6 +37,11 @@ def _micros(c: str) -> Column:
     return F.unix_micros(F.col(c))
 
 
+def utc_day(c: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def _run_numbers(start: str, previous_end: Column, keys: tuple[str, ...], gap_us: int) -> Column:
     """1, 2, ... within ``keys`` in ``start`` order: a run opens where ``start`` is more than the gap after ``previous_end``."""
     w = Window.partitionBy(*keys).orderBy(start)
@@ -51,7 +56,7 @@ def legs_of(records: DataFrame, gap_minutes: int = LEG_GAP_MINUTES) -> DataFrame
     """
     gap_us = gap_minutes * 60 * 1_000_000
     day_key = ROUTE_KEY + ("_day",)
-    staged = records.withColumn("_day", F.to_date("position_time"))
+    staged = records.withColumn("_day", utc_day("position_time"))
     in_day = Window.partitionBy(*day_key).orderBy("position_time")
     staged = staged.withColumn(
         "_session",
@@ -89,7 +94,7 @@ def co2_by_operator_day(spark: SparkSession, tables_dir: str, gap_minutes: int =
     Each flight counts once, unlike sums over observations.
     """
     legs = flight_legs(spark, tables_dir, gap_minutes)
-    return legs.groupBy("operated_by_icao", F.to_date("leg_start").alias("day")).agg(
+    return legs.groupBy("operated_by_icao", utc_day("leg_start").alias("day")).agg(
         F.count(F.lit(1)).alias("legs"),
         F.count_if(F.col("emission_status") == F.lit("ok")).alias("estimated_legs"),
         F.sum("co2_flight_total").alias("co2_flight_total"),
