@@ -22,6 +22,7 @@ from contrail.plans.reports import (
     average_co2,
     band_listing,
     listing_order,
+    report_order,
 )
 from contrail.schemas import LOG_COLUMN_NAMES
 from contrail.settings import EMISSION_TOPIC, FLIGHT_TOPIC
@@ -80,7 +81,7 @@ def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the mean-by-aircraft-type report as one headerless CSV file and read it back in line order."""
     out = new_work_dir(spark, "report") + f"/{REPORT_PREFIX}PerAircraft"
     report = average_co2(log_records(spark, tables_dir), "aircraft_type")
-    write_report(report, out, [F.col("aircraft_type").asc_nulls_first()])
+    write_report(report, out, report_order("aircraft_type"))
     return read_report(spark, out, REPORT_SCHEMA)
 
 
@@ -104,7 +105,7 @@ def run_emission_reports(spark: SparkSession, lines: DataFrame, out: str) -> Dat
 
     def mean_report(label: str, column: str):
         report = means.filter(F.col("report") == label).select(F.col("group_value").alias(column), "avg_co2_per_pax")
-        return lambda: write_report(report, f"{out}/{REPORT_PREFIX}{label}", [F.col(column).asc_nulls_first()])
+        return lambda: write_report(report, f"{out}/{REPORT_PREFIX}{label}", report_order(column))
 
     def listing(label: str, band: str):
         rows = band_listing(parsed, band)

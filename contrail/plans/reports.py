@@ -38,14 +38,18 @@ def estimated_only(records: DataFrame) -> DataFrame:
 
 
 def average_co2(records: DataFrame, by: str, only_estimated: bool = False) -> DataFrame:
-    """``(by, avg_co2_per_pax)``: one row per exact value of ``by`` (NULL is a group), key ascending, nulls first."""
+    """``(by, avg_co2_per_pax)``: one row per exact value of ``by``; NULL is a group.
+
+    Rows come unordered; report files sort them by :func:`report_order`.
+    """
     if only_estimated:
         records = estimated_only(records)
-    return (
-        records.groupBy(by)
-        .agg(F.avg("co2_per_pax").alias("avg_co2_per_pax"))
-        .orderBy(F.col(by).asc_nulls_first())
-    )
+    return records.groupBy(by).agg(F.avg("co2_per_pax").alias("avg_co2_per_pax"))
+
+
+def report_order(by: str) -> list[Column]:
+    """Mean reports are written by key ascending, the NULL group first."""
+    return [F.col(by).asc_nulls_first()]
 
 
 def all_mean_reports(

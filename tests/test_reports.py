@@ -43,7 +43,7 @@ def test_operator_name_is_the_key(spark):
         _record("d", None, None, "P", "Q", 0, 0.0),
     ]
     df = spark.createDataFrame(rows, LOG_SCHEMA)
-    out = average_co2(df, "operated_by").collect()
+    out = average_co2(df, "operated_by").orderBy(F.col("operated_by").asc_nulls_first()).collect()
     assert [r.operated_by for r in out] == [None, "Air One", "Air One "]
     assert out[1].avg_co2_per_pax == pytest.approx(0.3)
     assert out[0].avg_co2_per_pax == 0.0
