@@ -35,7 +35,7 @@ def airport_code(c, width: int = 4) -> Column:
 def digits_only_int(c) -> Column:
     """An integer when the text is made only of ASCII decimal digits, else NULL."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike("^[0-9]+\\z"), c.try_cast("int"))
 
 
 def log_field(c) -> Column:

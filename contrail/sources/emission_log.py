@@ -19,15 +19,16 @@ from contrail.schemas import LOG_COLUMNS, LOG_COLUMN_NAMES
 from contrail.settings import LOG_HEADER
 
 # Java regular expressions of the line grammar.  Possessive quantifiers keep
-# long fields from backtracking.
+# long fields from backtracking; ``\z`` anchors at the very end of the text
+# (``$`` would also match before a final line break).
 _QUOTED = '"(?:[^"]++|"")*+"'
 _PLAIN = '[^;"]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-WELL_FORMED = f"^{_FIELD}(?:;{_FIELD})*+$"
+WELL_FORMED = f"^{_FIELD}(?:;{_FIELD})*+\\z"
 FIELD_AT_START = f"(?<=^|;){_FIELD}"
 
-INTEGER_TEXT = "^[+-]?[0-9]+$"
-DOUBLE_TEXT = "^[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?$|^[+-]?(?:NaN|Infinity)$"
+INTEGER_TEXT = "^[+-]?[0-9]+\\z"
+DOUBLE_TEXT = "^(?:[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?:NaN|Infinity))\\z"
 
 _N = len(LOG_COLUMN_NAMES)
 _DISTANCE = LOG_COLUMN_NAMES.index("distance_km")
