@@ -60,5 +60,6 @@ END_MARKER = "EOF"
 # Default micro-batch interval of the enrichment stream.
 DEFAULT_TRIGGER = "95 seconds"
 
-# Largest lookup, in rows, that is shipped whole to every task.
+# Largest lookup that is shipped whole to every task, in rows and in data bytes.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
