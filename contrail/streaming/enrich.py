@@ -114,6 +114,7 @@ class EnrichmentJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("msg_id", "kafka_partition", "kafka_offset", "value").persist()
+        records = None
         try:
             counts = Observation(f"counts_{batch_id}")
             observed = batch.observe(counts, *batch_counts_columns())
@@ -137,8 +138,9 @@ class EnrichmentJob:
                     [(int(batch_id), int(observed_counts["messages"]), int(observed_counts["decoded"]), int(routes))],
                     "batch_id long, messages long, decoded long, routes long",
                 ).write.mode("overwrite").parquet(f"{self.out}/counts/batch={batch_id}")
-            records.unpersist()
         finally:
+            if records is not None:
+                records.unpersist()
             batch.unpersist()
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
