@@ -1,9 +1,9 @@
 """Command line: run one plan over a folder of landed tables.
 
-    spark-submit -m contrail list
-    spark-submit -m contrail run emission_reports /data/landed
-    spark-submit -m contrail run co2_by_airline /data/landed --output /data/reports/by_airline --format csv
-    spark-submit -m contrail run flight_emissions /data/landed --show 20
+    python -m contrail list
+    spark-submit --py-files contrail.zip contrail/__main__.py run emission_reports /data/landed
+    python -m contrail run co2_by_airline /data/landed --output /data/reports/by_airline --format csv
+    python -m contrail run flight_emissions /data/landed --show 20
 
 Without ``--output`` or ``--show`` the plan runs to completion and its row
 count is printed.  Jobs that write (logs, archives, reports, streams) keep
