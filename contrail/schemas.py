@@ -77,3 +77,38 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType(), True),
     T.StructField("published_at", T.TimestampType(), True),
 ])
+
+# Landed snapshot documents.
+SNAPSHOT_TABLE_SCHEMA = T.StructType([
+    T.StructField("snapshot_id", T.LongType(), True),
+    T.StructField("fetched_at", T.TimestampType(), True),
+    T.StructField("receiver", T.StringType(), True),
+    T.StructField("body", T.StringType(), True),
+])
+
+# Landed observations: one decoded aircraft position per snapshot.
+OBSERVATION_SCHEMA = T.StructType([
+    T.StructField("snapshot_id", T.LongType(), True),
+    T.StructField("seq", T.IntegerType(), True),
+    T.StructField("aircraft_id", T.LongType(), True),
+    T.StructField("icao_hex", T.StringType(), True),
+    T.StructField("registration", T.StringType(), True),
+    T.StructField("call_sign", T.StringType(), True),
+    T.StructField("from_raw", T.StringType(), True),
+    T.StructField("to_raw", T.StringType(), True),
+    T.StructField("aircraft_type", T.StringType(), True),
+    T.StructField("aircraft_model", T.StringType(), True),
+    T.StructField("aircraft_manufacturer", T.StringType(), True),
+    T.StructField("operated_by", T.StringType(), True),
+    T.StructField("operated_by_icao", T.StringType(), True),
+    T.StructField("airline_country", T.StringType(), True),
+    T.StructField("number_of_engines", T.StringType(), True),
+    T.StructField("aircraft_year", T.StringType(), True),
+    T.StructField("latitude", T.DoubleType(), True),
+    T.StructField("longitude", T.DoubleType(), True),
+    T.StructField("altitude", T.LongType(), True),
+    T.StructField("speed", T.DoubleType(), True),
+    T.StructField("on_ground", T.BooleanType(), True),
+    T.StructField("position_time", T.TimestampType(), True),
+    T.StructField("received_at", T.TimestampType(), True),
+])

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators.enrich import estimate_emissions
 from contrail.plans.common import airport_lookup, fuel_lookup
-from contrail.schemas import LOG_COLUMN_NAMES, MESSAGE_SCHEMA, RECORD_COLUMN_NAMES
+from contrail.schemas import (
+    LOG_COLUMN_NAMES,
+    MESSAGE_SCHEMA,
+    OBSERVATION_SCHEMA,
+    RECORD_COLUMN_NAMES,
+    SNAPSHOT_TABLE_SCHEMA,
+)
 from contrail.sinks.emission_log import start_emission_log_stream
 from contrail.sources.emission_log import read_log_records
 from contrail.sources.tables import read_table_stream
@@ -100,7 +106,7 @@ def stream_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot documents ingested as a stream: split, archived per snapshot and published."""
     out = new_work_dir(spark, "stream_snapshot_ingest")
-    snapshots = read_table_stream(spark, tables_dir, "snapshots", max_files_per_trigger=FILES_PER_BATCH)
+    snapshots = read_table_stream(spark, tables_dir, "snapshots", SNAPSHOT_TABLE_SCHEMA, FILES_PER_BATCH)
     job = SnapshotIngestJob(spark, out)
     job.start(snapshots, f"{out}/checkpoint", RUN_TO_END).awaitTermination()
     return job.records()
@@ -109,7 +115,7 @@ def stream_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def emission_log_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations streamed through the estimator into the ``;`` log; returns the log read back."""
     out = new_work_dir(spark, "emission_log_sink")
-    observations = read_table_stream(spark, tables_dir, "observations", max_files_per_trigger=FILES_PER_BATCH)
+    observations = read_table_stream(spark, tables_dir, "observations", OBSERVATION_SCHEMA, FILES_PER_BATCH)
     records = estimate_emissions(observations, airport_lookup(spark, tables_dir), fuel_lookup(spark, tables_dir))
     query = start_emission_log_stream(records.select(*LOG_COLUMN_NAMES), f"{out}/log", f"{out}/checkpoint", RUN_TO_END)
     query.awaitTermination()

@@ -7,6 +7,7 @@ import re
 from contrail.plans import flights, telemetry
 from contrail.plans.common import log_records
 from contrail.plans.reports import all_mean_reports
+from contrail.schemas import MESSAGE_SCHEMA, OBSERVATION_SCHEMA, SNAPSHOT_TABLE_SCHEMA
 
 
 def _plan(df) -> str:
@@ -40,3 +41,9 @@ def test_all_mean_reports_take_one_shuffle(spark, small_tables):
     exchanges = [line for line in plan.splitlines() if re.match(r"^\(\d+\) Exchange", line)]
     assert len(exchanges) == 1 and "hashpartitioning" in plan
     assert "EvalPython" not in plan
+
+
+def test_declared_table_schemas_match_the_landed_tables(spark, small_tables):
+    for name, schema in (("feed_messages", MESSAGE_SCHEMA), ("observations", OBSERVATION_SCHEMA), ("snapshots", SNAPSHOT_TABLE_SCHEMA)):
+        landed = spark.read.parquet(f"{small_tables}/{name}.parquet").schema
+        assert [(f.name, f.dataType) for f in landed.fields] == [(f.name, f.dataType) for f in schema.fields]
