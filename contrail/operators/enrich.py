@@ -159,9 +159,10 @@ def estimate_emissions(
     ...); ``airports_lookup`` and ``fuel_lookup`` are the deduplicated lookups
     from :mod:`contrail.sources.lookups`.  Rows without an estimate are kept
     with zeros and a status that says why.  ``keep`` names extra input columns
-    to carry in front of the record columns.
+    to carry in front of the record columns (record columns appear once).
     """
     routes = project_routes(filter_routes(flights), keep=keep)
     known = known_airports(airports_lookup, max_broadcast_rows)
     fuel = fuel_profiles_for_join(fuel_lookup, max_broadcast_rows)
-    return enrich_routes(routes, known, fuel, factors).select(*keep, *RECORD_COLUMN_NAMES)
+    extra = [c for c in keep if c not in RECORD_COLUMN_NAMES]
+    return enrich_routes(routes, known, fuel, factors).select(*extra, *RECORD_COLUMN_NAMES)

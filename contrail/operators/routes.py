@@ -27,9 +27,11 @@ def route_present(from_col: str = "from_raw", to_col: str = "to_raw") -> Column:
 def project_routes(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """The eleven route and aircraft fields, the text ``null`` read as NULL.
 
-    ``keep`` names extra columns copied unchanged in front (ids, times).
+    ``keep`` names extra columns copied unchanged in front (ids, times); a
+    route field named there is projected once, as a route field.
     """
-    return df.select(*keep, *[text_or_null(c).alias(c) for c in ROUTE_FIELDS])
+    extra = [c for c in keep if c not in ROUTE_FIELDS]
+    return df.select(*extra, *[text_or_null(c).alias(c) for c in ROUTE_FIELDS])
 
 
 def filter_routes(df: DataFrame) -> DataFrame:

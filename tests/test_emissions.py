@@ -135,3 +135,15 @@ def test_co2_formula(spark, km, per_pax, total):
     assert r.flight_seats == pytest.approx(144.0)
     assert math.isclose(r.co2_per_pax, per_pax, abs_tol=1e-9)
     assert math.isclose(r.co2_flight_total, total, abs_tol=1e-6)
+
+
+def test_kept_route_fields_are_projected_once(spark):
+    airports = spark.createDataFrame(
+        AIRPORTS, "airport_ref long, ident string, latitude_deg double, longitude_deg double, iso_country string"
+    )
+    fuel = spark.createDataFrame(FUEL, "profile_id long, aircraft_type string, fuel_simple double, seats string")
+    flights = _flights(spark, [("a", "LEMD", "LEBL", "null", None, None)])
+    out = estimate_emissions(flights, airports_scan(airports), fuel_scan(fuel), keep=("from_raw", "aircraft_type"))
+    assert len(out.columns) == len(set(out.columns))
+    row = out.select("from_raw", "emission_status").first()
+    assert (row.from_raw, row.emission_status) == ("LEMD", "missing_type")
