@@ -90,6 +90,9 @@ def test_stateless_stream_and_running_aggregates(spark, small_tables, tmp_path):
     q.awaitTermination()
     counts = latest_rows(spark, str(tmp_path / "counts"), (), ("messages", "decoded", "routes")).first()
     assert counts.routes == batch_records.count()
+    observed = [p.observedMetrics["route_counts"] for p in q.recentProgress if "route_counts" in p.observedMetrics]
+    assert sum(m["routes"] for m in observed) == counts.routes
+    assert sum(m["messages"] for m in observed) == counts.messages
     assert counts.routes <= counts.decoded <= counts.messages
     assert counts.messages == messages.filter(F.col("value") != "EOF").count()
 
