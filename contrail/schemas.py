@@ -25,7 +25,10 @@ WIRE_FIELDS = (
     ("Long", "longitude", T.DoubleType()),
 )
 
-WIRE_SCHEMA = T.StructType([T.StructField(wire, dtype, True) for wire, _, dtype in WIRE_FIELDS])
+WIRE_SCHEMA = T.StructType(
+    [T.StructField(wire, dtype, True) for wire, _, dtype in WIRE_FIELDS]
+    + [T.StructField("_corrupt_record", T.StringType(), True)]
+)
 
 # A snapshot document: only the top-level aircraft list is read; each element
 # stays raw JSON text so unknown fields survive.

@@ -41,9 +41,15 @@ def _without_cr(line: Column) -> Column:
 
 
 def _fields(text: Column) -> Column:
-    """The raw fields of a line, quotes still on; a line without quotes takes the fast split."""
-    return F.when(F.instr(text, '"') == 0, F.split(text, ";", -1)).otherwise(
-        F.regexp_extract_all(text, F.lit(FIELD_AT_START), 0)
+    """The raw fields of a line, quotes still on, or NULL when its quotes are malformed.
+
+    A line without a double quote is always well formed and takes a plain
+    split; only lines with quotes pay for the grammar check and the
+    quote-aware extraction.
+    """
+    return (
+        F.when(F.instr(text, '"') == 0, F.split(text, ";", -1))
+        .when(text.rlike(WELL_FORMED), F.regexp_extract_all(text, F.lit(FIELD_AT_START), 0))
     )
 
 
@@ -63,7 +69,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     pass through.
     """
     staged = lines.withColumn("_text", _without_cr(F.col(line_col)))
-    staged = staged.withColumn("_raw", F.when(F.col("_text").rlike(WELL_FORMED), _fields(F.col("_text"))))
+    staged = staged.withColumn("_raw", _fields(F.col("_text")))
     staged = staged.withColumns({
         "_n": F.size("_raw"),
         "_tail": F.get("_raw", _N),

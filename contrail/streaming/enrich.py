@@ -15,7 +15,7 @@ from contrail.operators.log_lines import log_line
 from contrail.settings import DEFAULT_FACTORS, DEFAULT_TRIGGER, EMISSION_TOPIC, EmissionFactors
 from contrail.sinks.messages import publish, to_messages
 from contrail.sinks.emission_log import write_emission_log
-from contrail.sources.messages import decode_flights, is_end_marker, is_json_object, message_rejects
+from contrail.sources.messages import decode_flights, is_end_marker, message_rejects
 
 
 @dataclass(frozen=True)
@@ -70,12 +70,13 @@ def start_emission_stream(
 
 
 def batch_counts_columns():
-    """Per-batch counts: messages (not the end marker), decoded (one JSON object) and rejected (neither)."""
-    value = F.col("value")
+    """Per-batch counts over decoded messages: messages (not the end marker), decoded (one JSON
+    object) and rejected (neither)."""
+    value, parsed = F.col("value"), F.col("parsed")
     return (
         F.count_if(~is_end_marker(value)).alias("messages"),
-        F.count_if(is_json_object(value)).alias("decoded"),
-        F.count_if(~is_end_marker(value) & ~is_json_object(value)).alias("rejected"),
+        F.count_if(parsed).alias("decoded"),
+        F.count_if(~is_end_marker(value) & ~parsed).alias("rejected"),
     )
 
 
@@ -117,8 +118,8 @@ class EnrichmentJob:
         records = None
         try:
             counts = Observation(f"counts_{batch_id}")
-            observed = batch.observe(counts, *batch_counts_columns())
-            decoded = decode_flights(observed, keep=("msg_id",)).filter(F.col("parsed") & route_present())
+            decoded = decode_flights(batch, keep=("msg_id", "value")).observe(counts, *batch_counts_columns())
+            decoded = decoded.filter(F.col("parsed") & route_present())
             records = (
                 enrich_routes(project_routes(decoded), self.lookups.known_airports, self.lookups.fuel, self.factors)
                 .select(*RECORD_COLUMN_NAMES)
