@@ -7,13 +7,13 @@ never more than a gap apart, so emissions can be counted once per flight.
 
 Sessions are found in two passes that each sort only bounded groups:
 
-1. per aircraft, route and UTC day of the position time, consecutive
-   records more than the gap apart start a new session (one aircraft
-   reports a bounded number of positions per day, however skewed the
-   fleet is);
-2. per aircraft and route, the day sessions (a handful per day) are
+1. per aircraft, route and UTC hour of the position time, consecutive
+   records more than the gap apart start a new session; an hour of one
+   aircraft's positions is a small group even when one aircraft id
+   carries a large share of all rows;
+2. per aircraft and route, the hour sessions (at most a few per hour) are
    stitched where one ends within the gap of the next one's start, so a
-   flight across midnight stays one leg.
+   flight across hour and day boundaries stays one leg.
 """
 
 from __future__ import annotations
@@ -42,6 +42,11 @@ def utc_day(c: str) -> Column:
     return F.date_from_unix_date(F.floor(_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_hour_number(c: str) -> Column:
+    """Whole hours since the epoch, in UTC."""
+    return F.floor(_micros(c) / F.lit(3_600_000_000))
+
+
 def _run_numbers(start: str, previous_end: Column, keys: tuple[str, ...], gap_us: int) -> Column:
     """1, 2, ... within ``keys`` in ``start`` order: a run opens where ``start`` is more than the gap after ``previous_end``."""
     w = Window.partitionBy(*keys).orderBy(start)
@@ -55,15 +60,15 @@ def legs_of(records: DataFrame, gap_minutes: int = LEG_GAP_MINUTES) -> DataFrame
     Emission fields come from the leg's last record.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    day_key = ROUTE_KEY + ("_day",)
-    staged = records.withColumn("_day", utc_day("position_time"))
-    in_day = Window.partitionBy(*day_key).orderBy("position_time")
+    hour_key = ROUTE_KEY + ("_hour",)
+    staged = records.withColumn("_hour", utc_hour_number("position_time"))
+    in_hour = Window.partitionBy(*hour_key).orderBy("position_time")
     staged = staged.withColumn(
         "_session",
-        _run_numbers("position_time", F.lag("position_time").over(in_day), day_key, gap_us),
+        _run_numbers("position_time", F.lag("position_time").over(in_hour), hour_key, gap_us),
     )
     last = F.max_by(F.struct(*LEG_FIELDS), "position_time")
-    sessions = staged.groupBy(*day_key, "_session").agg(
+    sessions = staged.groupBy(*hour_key, "_session").agg(
         F.min("position_time").alias("leg_start"),
         F.max("position_time").alias("leg_end"),
         F.count(F.lit(1)).alias("observations"),
