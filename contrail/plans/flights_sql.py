@@ -7,9 +7,10 @@ plans run.
 """
 
 # Airport and fuel lookups reduced to their earliest row per key, routes
-# filtered, projected and cut to codes.
-LOOKUPS_AND_ROUTES = r"""
-WITH airport_first AS (
+# filtered, projected and cut to codes.  ``__FLIGHTS__`` names the relation the
+# flights come from and ``__SOURCE__`` holds any CTE that defines it.
+_EMISSION_CTES = r"""
+WITH __SOURCE__ airport_first AS (
   SELECT ident, latitude_deg, longitude_deg, iso_country
   FROM (SELECT *, row_number() OVER (PARTITION BY ident ORDER BY airport_ref) AS rn FROM airports)
   WHERE rn = 1
@@ -21,7 +22,7 @@ WITH airport_first AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY aircraft_type ORDER BY profile_id) AS rn FROM fuel_profiles)
   WHERE rn = 1
 ), routes AS (
-  SELECT * FROM observations
+  SELECT * FROM __FLIGHTS__
   WHERE from_raw IS NOT NULL AND to_raw IS NOT NULL AND from_raw <> 'null' AND to_raw <> 'null'
 ), coded AS (
   SELECT from_raw, to_raw,
@@ -86,6 +87,37 @@ WITH airport_first AS (
 )
 """
 
+
+def emission_ctes(flights: str = "observations", source: str = "") -> str:
+    """The CTEs down to ``records`` for flights read from ``flights`` (defined by ``source``, if given)."""
+    return _EMISSION_CTES.replace("__FLIGHTS__", flights).replace("__SOURCE__", f"{source}," if source else "")
+
+
+LOOKUPS_AND_ROUTES = emission_ctes()
+
+# Position messages that are one JSON object, with their wire fields under the
+# observation column names.
+DECODED_MESSAGES = r"""message_kinds AS (
+  SELECT value, CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END AS parsed
+  FROM feed_messages
+), decoded_messages AS (
+  SELECT
+         CASE WHEN parsed THEN json_extract_string(value, '$.From') END AS from_raw,
+         CASE WHEN parsed THEN json_extract_string(value, '$.To') END AS to_raw,
+         CASE WHEN parsed THEN json_extract_string(value, '$.Type') END AS aircraft_type,
+         CASE WHEN parsed THEN json_extract_string(value, '$.Call') END AS call_sign,
+         CASE WHEN parsed THEN json_extract_string(value, '$.Man') END AS aircraft_manufacturer,
+         CASE WHEN parsed THEN json_extract_string(value, '$.Op') END AS operated_by,
+         CASE WHEN parsed THEN json_extract_string(value, '$.OpIcao') END AS operated_by_icao,
+         CASE WHEN parsed THEN json_extract_string(value, '$.Engines') END AS number_of_engines,
+         CASE WHEN parsed THEN json_extract_string(value, '$.Reg') END AS registration,
+         CASE WHEN parsed THEN json_extract_string(value, '$.Cou') END AS airline_country,
+         CASE WHEN parsed THEN json_extract_string(value, '$.Year') END AS aircraft_year
+  FROM message_kinds WHERE parsed
+)"""
+
+MESSAGE_EMISSIONS = emission_ctes("decoded_messages", DECODED_MESSAGES) + "SELECT * FROM records"
+
 ROUTE_PROJECTION = r"""
 SELECT nullif(from_raw, 'null') AS from_raw, nullif(to_raw, 'null') AS to_raw,
        nullif(aircraft_type, 'null') AS aircraft_type, nullif(call_sign, 'null') AS call_sign,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contrail.plans import flights_sql, quality_sql, reports_sql, telemetry_sql
+from contrail.plans import flights_sql, jobs_sql, quality_sql, reports_sql, telemetry_sql
+from contrail.streaming import jobs_sql as stream_sql
 
 # Plan name -> DuckDB SQL over the landed tables registered as views.
 ORACLE_SQL: dict[str, str] = {
@@ -48,4 +49,13 @@ ORACLE_SQL: dict[str, str] = {
     "flight_message_rejects": quality_sql.FLIGHT_MESSAGE_REJECTS,
     "late_positions_by_snapshot": quality_sql.LATE_POSITIONS_BY_SNAPSHOT,
     "duplicate_observations_by_snapshot": quality_sql.DUPLICATE_OBSERVATIONS_BY_SNAPSHOT,
+    "backfill_emission_log": jobs_sql.BACKFILL_EMISSION_LOG,
+    "emission_reports": jobs_sql.EMISSION_REPORTS,
+    "report_sink": jobs_sql.REPORT_SINK,
+    "flight_stream_source": stream_sql.FLIGHT_STREAM_SOURCE,
+    "stream_emissions": stream_sql.STREAM_EMISSIONS,
+    "enrich_flight_stream": stream_sql.ENRICH_FLIGHT_STREAM,
+    "stream_co2_by_airline": stream_sql.STREAM_CO2_BY_AIRLINE,
+    "stream_route_counts": stream_sql.STREAM_ROUTE_COUNTS,
+    "emission_log_sink": stream_sql.EMISSION_LOG_SINK,
 }
