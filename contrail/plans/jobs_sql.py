@@ -27,3 +27,16 @@ SELECT CAST(row_number() OVER (ORDER BY aircraft_type ASC NULLS FIRST) AS INTEGE
        aircraft_type, avg_co2_per_pax
 FROM means
 """
+
+# Complete objects of each old archive, found with RE2 and kept when they parse as one object.
+_OBJECT = r'\{(?:[^{}"]|"(?:[^"\\]|\\.)*"|\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\})*\}'
+LEGACY_ARCHIVE_RECOVERY = r"""
+WITH found AS (
+  SELECT archive_file,
+         list_filter(regexp_extract_all(content, '__OBJECT__'),
+                     lambda o: CASE WHEN coalesce(json_valid(o), false) THEN json_type(o) = 'OBJECT' ELSE false END) AS objs
+  FROM legacy_archives
+)
+SELECT archive_file, CAST(i - 1 AS INTEGER) AS seq, objs[i] AS record
+FROM found, LATERAL (SELECT unnest(generate_series(1, len(objs))) AS i)
+""".replace("__OBJECT__", _OBJECT)
