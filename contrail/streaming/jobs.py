@@ -62,17 +62,17 @@ def flight_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
         .start(f"{out}/values")
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/values")
+    return _read_or_empty(spark, f"{out}/values", ("value",), "value string")
 
 
 def stream_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stateless enrichment stream over everything landed; live runs keep the 95-second trigger."""
     out = new_work_dir(spark, "stream_emissions")
-    query = start_emission_stream(
-        _messages(spark, tables_dir), _lookups(spark, tables_dir), f"{out}/records", f"{out}/checkpoint", RUN_TO_END
-    )
+    lookups = _lookups(spark, tables_dir)
+    query = start_emission_stream(_messages(spark, tables_dir), lookups, f"{out}/records", f"{out}/checkpoint", RUN_TO_END)
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/records").select(*RECORD_COLUMN_NAMES)
+    schema = message_records(spark.createDataFrame([], MESSAGE_SCHEMA), lookups).schema
+    return _read_or_empty(spark, f"{out}/records", RECORD_COLUMN_NAMES, schema)
 
 
 def enrich_flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
