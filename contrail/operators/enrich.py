@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import whole_km
-from contrail.operators.lookup_join import bounded_broadcast
+from contrail.operators.lookup_join import bounded_broadcast, bounded_broadcasts
 from contrail.operators.routes import filter_routes, project_routes, with_airport_codes
 from contrail.schemas import RECORD_COLUMN_NAMES
 from contrail.settings import DEFAULT_FACTORS, MAX_BROADCAST_ROWS, EmissionFactors
@@ -21,18 +21,32 @@ from contrail.settings import DEFAULT_FACTORS, MAX_BROADCAST_ROWS, EmissionFacto
 STATUSES = ("unknown_airport", "zero_distance", "missing_type", "unknown_type", "bad_profile", "ok")
 
 
-def known_airports(airports_lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The deduplicated airport lookup restricted to rows with both coordinates, ready to join."""
-    known = airports_lookup.filter(
+def _known(airports_lookup: DataFrame) -> DataFrame:
+    return airports_lookup.filter(
         F.col("latitude_deg").isNotNull() & F.col("longitude_deg").isNotNull()
     ).select("ident", "latitude_deg", "longitude_deg", "iso_country")
-    return bounded_broadcast(known, max_rows)
+
+
+def _marked(fuel_lookup: DataFrame) -> DataFrame:
+    return fuel_lookup.select("aircraft_type", "fuel_kg_per_km", "seats", F.lit(True).alias("_fuel_row"))
+
+
+def known_airports(airports_lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The deduplicated airport lookup restricted to rows with both coordinates, ready to join."""
+    return bounded_broadcast(_known(airports_lookup), max_rows)
 
 
 def fuel_profiles_for_join(fuel_lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The deduplicated fuel lookup with a match marker, ready to join."""
-    marked = fuel_lookup.select("aircraft_type", "fuel_kg_per_km", "seats", F.lit(True).alias("_fuel_row"))
-    return bounded_broadcast(marked, max_rows)
+    return bounded_broadcast(_marked(fuel_lookup), max_rows)
+
+
+def lookups_for_join(
+    airports_lookup: DataFrame, fuel_lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`known_airports` and :func:`fuel_profiles_for_join`, both measured at once."""
+    known, fuel = bounded_broadcasts([_known(airports_lookup), _marked(fuel_lookup)], max_rows)
+    return known, fuel
 
 
 def both_ends_known() -> Column:
@@ -162,7 +176,6 @@ def estimate_emissions(
     to carry in front of the record columns (record columns appear once).
     """
     routes = project_routes(filter_routes(flights), keep=keep)
-    known = known_airports(airports_lookup, max_broadcast_rows)
-    fuel = fuel_profiles_for_join(fuel_lookup, max_broadcast_rows)
+    known, fuel = lookups_for_join(airports_lookup, fuel_lookup, max_broadcast_rows)
     extra = [c for c in keep if c not in RECORD_COLUMN_NAMES]
     return enrich_routes(routes, known, fuel, factors).select(*extra, *RECORD_COLUMN_NAMES)

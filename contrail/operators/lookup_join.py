@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,3 +52,11 @@ def bounded_broadcast(
     if rows <= max_rows and data_bytes <= max_bytes:
         return F.broadcast(lookup)
     return lookup
+
+
+def bounded_broadcasts(
+    lookups: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several lookups, measured by concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(lookups))) as pool:
+        return list(pool.map(lambda df: bounded_broadcast(df, max_rows, max_bytes), lookups))

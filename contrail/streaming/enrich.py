@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.operators.enrich import enrich_routes, fuel_profiles_for_join, known_airports
+from contrail.operators.enrich import enrich_routes, lookups_for_join
 from contrail.operators.routes import filter_routes, project_routes, route_present
 from contrail.schemas import LOG_COLUMN_NAMES, RECORD_COLUMN_NAMES
 from contrail.operators.log_lines import log_line
@@ -27,10 +27,8 @@ class Lookups:
 
     @classmethod
     def load(cls, airports_lookup: DataFrame, fuel_lookup: DataFrame) -> "Lookups":
-        return cls(
-            known_airports=known_airports(airports_lookup.cache()),
-            fuel=fuel_profiles_for_join(fuel_lookup.cache()),
-        )
+        known, fuel = lookups_for_join(airports_lookup.cache(), fuel_lookup.cache())
+        return cls(known_airports=known, fuel=fuel)
 
 
 def message_records(messages: DataFrame, lookups: Lookups, factors: EmissionFactors = DEFAULT_FACTORS) -> DataFrame:
