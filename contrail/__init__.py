@@ -16,6 +16,7 @@ Sub-packages:
 * ``plans``      batch reports, data-quality listings and whole batch jobs
 * ``sinks``      writers: JSON Lines archive, message topics, emission log, report files
 * ``streaming``  Structured Streaming jobs over position messages and snapshots
+* ``catalog``    every plan by name; ``python -m contrail`` runs one from the command line
 """
 
 from contrail.settings import EmissionFactors, DEFAULT_FACTORS
