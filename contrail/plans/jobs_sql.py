@@ -28,8 +28,18 @@ SELECT CAST(row_number() OVER (ORDER BY aircraft_type ASC NULLS FIRST) AS INTEGE
 FROM means
 """
 
+
+def _object_pattern(depth: int = 4) -> str:
+    """An RE2 pattern for one JSON object holding objects nested up to ``depth`` levels."""
+    string = r'"(?:[^"\\]|\\.)*"'
+    pattern = r'\{(?:[^{}"]|' + string + r')*\}'
+    for _ in range(depth):
+        pattern = r'\{(?:[^{}"]|' + string + r'|' + pattern + r')*\}'
+    return pattern
+
+
 # Complete objects of each old archive, found with RE2 and kept when they parse as one object.
-_OBJECT = r'\{(?:[^{}"]|"(?:[^"\\]|\\.)*"|\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\})*\}'
+_OBJECT = _object_pattern()
 LEGACY_ARCHIVE_RECOVERY = r"""
 WITH found AS (
   SELECT archive_file,

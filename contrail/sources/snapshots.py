@@ -8,12 +8,24 @@ from pyspark.sql import functions as F
 from contrail.schemas import SNAPSHOT_BODY_SCHEMA
 from contrail.sources.messages import is_json_object
 
-# One JSON object with at most one level of nested objects; strings may hold
-# braces, commas and escaped quotes.  Possessive quantifiers keep long objects
-# from backtracking.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT_OBJECT = r'\{(?:[^{}"]++|' + _STRING + r')*+\}'
-JSON_OBJECT_PATTERN = r'\{(?:[^{}"]++|' + _STRING + r'|' + _FLAT_OBJECT + r')*+\}'
+# Objects nested this deep inside a record are still found whole.
+OBJECT_NESTING = 4
+
+
+def json_object_pattern(depth: int = OBJECT_NESTING) -> str:
+    """A Java regex for one JSON object holding objects nested up to ``depth`` levels.
+
+    Strings may hold braces, commas and escaped quotes.  Possessive
+    quantifiers keep long objects from backtracking.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    pattern = r'\{(?:[^{}"]++|' + string + r')*+\}'
+    for _ in range(depth):
+        pattern = r'\{(?:[^{}"]++|' + string + r'|' + pattern + r')*+\}'
+    return pattern
+
+
+JSON_OBJECT_PATTERN = json_object_pattern()
 
 
 def explode_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col: str = "body") -> DataFrame:

@@ -74,3 +74,11 @@ def test_read_snapshot_files(spark, tmp_path):
     docs = {r.snapshot_id: r.body for r in read_snapshots(spark, str(folder)).collect()}
     assert docs == {sid: body for sid, body in BODIES[:2]}
     assert explode_snapshots(read_snapshots(spark, str(folder))).count() == 2
+
+
+def test_legacy_recovery_keeps_deeply_nested_objects_whole(spark):
+    # Invented records with objects nested three levels deep.
+    content = '{"Id":1,"A":{"B":{"C":{"D":"}"}}}},{"Id":2,"L":[{"x":{"y":1}}]},{"Id":3,"A":{"B":'
+    df = spark.createDataFrame([("flights_2.json", content)], "archive_file string, content string")
+    rows = [(r.seq, json.loads(r.record)) for r in recover_archive_objects(df).orderBy("seq").collect()]
+    assert rows == list(enumerate(_python_recovery(content)))
