@@ -38,14 +38,17 @@ def _object_pattern(depth: int = 4) -> str:
     return pattern
 
 
-# Complete objects of each old archive, found with RE2 and kept when they parse as one object.
+# The leading run of complete objects of each old archive, found with RE2, and its objects
+# that parse as one JSON object.
 _OBJECT = _object_pattern()
 LEGACY_ARCHIVE_RECOVERY = r"""
-WITH found AS (
+WITH runs AS (
+  SELECT archive_file, regexp_extract(content, '^((?:[\s,]*__OBJECT__)*)', 1) AS run FROM legacy_archives
+), found AS (
   SELECT archive_file,
-         list_filter(regexp_extract_all(content, '__OBJECT__'),
+         list_filter(regexp_extract_all(run, '__OBJECT__'),
                      lambda o: CASE WHEN coalesce(json_valid(o), false) THEN json_type(o) = 'OBJECT' ELSE false END) AS objs
-  FROM legacy_archives
+  FROM runs
 )
 SELECT archive_file, CAST(i - 1 AS INTEGER) AS seq, objs[i] AS record
 FROM found, LATERAL (SELECT unnest(generate_series(1, len(objs))) AS i)

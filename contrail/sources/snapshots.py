@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.schemas import SNAPSHOT_BODY_SCHEMA
@@ -27,6 +27,11 @@ def json_object_pattern(depth: int = OBJECT_NESTING) -> str:
 
 JSON_OBJECT_PATTERN = json_object_pattern()
 
+# The next top-level object of a comma-joined run: ``\\G`` pins each match to
+# the end of the previous one, so matching stops at the first object that is
+# cut off instead of resuming inside it.
+NEXT_TOP_LEVEL_OBJECT = r"\G[\s,]*+(" + JSON_OBJECT_PATTERN + ")"
+
 
 def explode_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col: str = "body") -> DataFrame:
     """One row per element of the top-level ``acList`` of each body that parses.
@@ -68,21 +73,25 @@ def recover_archive_objects(archives: DataFrame, content_col: str = "content") -
     Extra columns pass through.  ``seq`` counts complete objects from 0; a
     final object cut off mid-text gives no row.
     """
-    found = F.regexp_extract_all(F.col(content_col), F.lit(JSON_OBJECT_PATTERN), 0)
-    complete = F.filter(found, lambda o: is_json_object(o))
     rest = [c for c in archives.columns if c != content_col]
-    return archives.select(*rest, F.posexplode(complete).alias("seq", "record")).withColumn(
+    return archives.select(*rest, F.posexplode(_complete_objects(F.col(content_col))).alias("seq", "record")).withColumn(
         "seq", F.col("seq").cast("int")
     )
 
 
+def _complete_objects(content: Column) -> Column:
+    """The leading run of complete top-level objects, up to the first that is cut off or not JSON."""
+    found = F.regexp_extract_all(content, F.lit(NEXT_TOP_LEVEL_OBJECT), 1)
+    first_bad = F.array_position(F.transform(found, lambda o: is_json_object(o)), False)
+    return F.when(first_bad == 0, found).otherwise(F.slice(found, F.lit(1), (first_bad - 1).cast("int")))
+
+
 def archive_cut_off(archives: DataFrame, content_col: str = "content") -> DataFrame:
     """Per archive: complete objects found and whether text is left after the last one (a cut-off file)."""
-    found = F.regexp_extract_all(F.col(content_col), F.lit(JSON_OBJECT_PATTERN), 0)
-    leftover = F.regexp_replace(F.col(content_col), JSON_OBJECT_PATTERN, "")
+    leftover = F.regexp_replace(F.col(content_col), NEXT_TOP_LEVEL_OBJECT, "")
     rest = [c for c in archives.columns if c != content_col]
     return archives.select(
         *rest,
-        F.size(F.filter(found, lambda o: is_json_object(o))).alias("objects"),
+        F.size(_complete_objects(F.col(content_col))).alias("objects"),
         (F.regexp_replace(leftover, r"[\s,]+", "") != F.lit("")).alias("cut_off"),
     )

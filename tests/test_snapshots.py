@@ -82,3 +82,13 @@ def test_legacy_recovery_keeps_deeply_nested_objects_whole(spark):
     df = spark.createDataFrame([("flights_2.json", content)], "archive_file string, content string")
     rows = [(r.seq, json.loads(r.record)) for r in recover_archive_objects(df).orderBy("seq").collect()]
     assert rows == list(enumerate(_python_recovery(content)))
+
+
+def test_cut_off_object_with_a_complete_inner_object_gives_no_row(spark):
+    # Invented archive: the last object is cut off after a complete nested object.
+    content = '{"Id":1,"A":2},{"Id":2,"Pos":{"Lat":1.5,"Long":2.5},"Call":"AB'
+    df = spark.createDataFrame([("flights_3.json", content)], "archive_file string, content string")
+    rows = [json.loads(r.record) for r in recover_archive_objects(df).orderBy("seq").collect()]
+    assert rows == [{"Id": 1, "A": 2}]
+    cut = archive_cut_off(df).first()
+    assert cut.objects == 1 and cut.cut_off
