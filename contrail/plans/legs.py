@@ -57,7 +57,7 @@ def _run_numbers(start: str, previous_end: Column, keys: tuple[str, ...], gap_us
 def legs_of(records: DataFrame, gap_minutes: int = LEG_GAP_MINUTES) -> DataFrame:
     """One row per leg of emission records carrying aircraft_id and position_time.
 
-    Emission fields come from the leg's last record.
+    Emission fields come from the leg's last record (ties broken by the fields themselves).
     """
     gap_us = gap_minutes * 60 * 1_000_000
     hour_key = ROUTE_KEY + ("_hour",)
@@ -67,7 +67,9 @@ def legs_of(records: DataFrame, gap_minutes: int = LEG_GAP_MINUTES) -> DataFrame
         "_session",
         _run_numbers("position_time", F.lag("position_time").over(in_hour), hour_key, gap_us),
     )
-    last = F.max_by(F.struct(*LEG_FIELDS), "position_time")
+    # The latest record wins; equal times fall back to the record's own fields, so the
+    # choice is the same on every run.
+    last = F.max(F.struct(F.col("position_time").alias("_at"), *LEG_FIELDS))
     sessions = staged.groupBy(*hour_key, "_session").agg(
         F.min("position_time").alias("leg_start"),
         F.max("position_time").alias("leg_end"),
@@ -82,7 +84,7 @@ def legs_of(records: DataFrame, gap_minutes: int = LEG_GAP_MINUTES) -> DataFrame
         F.min("leg_start").alias("leg_start"),
         F.max("leg_end").alias("leg_end"),
         F.sum("observations").alias("observations"),
-        F.max_by("_last", "leg_end").alias("_last"),
+        F.max("_last").alias("_last"),
     )
     return legs.select(*ROUTE_KEY, "leg_start", "leg_end", "observations", *[F.col(f"_last.{c}").alias(c) for c in LEG_FIELDS])
 
