@@ -73,6 +73,7 @@ def batch_counts_columns():
     value, parsed = F.col("value"), F.col("parsed")
     return (
         F.count_if(~is_end_marker(value)).alias("messages"),
+        F.count_if(is_end_marker(value)).alias("end_markers"),
         F.count_if(parsed).alias("decoded"),
         F.count_if(~is_end_marker(value) & ~parsed).alias("rejected"),
     )
@@ -86,7 +87,7 @@ class EnrichmentJob:
     * ``records/batch=<id>``  emission records with their status (parquet)
     * ``log/batch=<id>``      the ``;`` emission log with its header
     * ``rejects/batch=<id>``  messages that are neither EOF nor one JSON object
-    * ``counts/batch=<id>``   messages, decoded messages and routes of the batch
+    * ``counts/batch=<id>``   messages, end markers, decoded, rejected and routes of the batch
 
     With ``bootstrap_servers`` each log line is also published to the
     emission topic under the key ``raw`` (at-least-once, as Kafka sinks are).
@@ -132,10 +133,12 @@ class EnrichmentJob:
             observed_counts = counts.get
             if observed_counts.get("rejected", 0):
                 message_rejects(batch).write.mode("overwrite").parquet(f"{self.out}/rejects/batch={batch_id}")
-            if observed_counts.get("messages", 0):
+            if observed_counts.get("messages", 0) or observed_counts.get("end_markers", 0):
+                row = (batch_id, observed_counts["messages"], observed_counts["end_markers"],
+                       observed_counts["decoded"], observed_counts["rejected"], routes)
                 self.spark.createDataFrame(
-                    [(int(batch_id), int(observed_counts["messages"]), int(observed_counts["decoded"]), int(routes))],
-                    "batch_id long, messages long, decoded long, routes long",
+                    [tuple(int(v) for v in row)],
+                    "batch_id long, messages long, end_markers long, decoded long, rejected long, routes long",
                 ).write.mode("overwrite").parquet(f"{self.out}/counts/batch={batch_id}")
         finally:
             if records is not None:

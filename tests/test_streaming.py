@@ -133,7 +133,7 @@ def test_batch_of_only_end_markers_writes_nothing(spark, small_tables, tmp_path)
     assert not (out / "records").exists() and not (out / "log").exists()
     assert spark.read.parquet(str(out / "rejects")).count() == 1
     counts = spark.read.parquet(str(out / "counts")).first()
-    assert (counts.messages, counts.decoded, counts.routes) == (1, 0, 0)
+    assert (counts.messages, counts.end_markers, counts.decoded, counts.rejected, counts.routes) == (1, 2, 0, 1, 0)
 
 
 def test_log_file_sink_restart_neither_loses_nor_repeats(spark, small_tables, tmp_path):
