@@ -31,7 +31,14 @@ from contrail.sinks.emission_log import write_emission_log
 from contrail.sinks.messages import publish, read_published, to_messages
 from contrail.sinks.reports import read_report, write_report, write_reports_concurrently
 from contrail.sources.emission_log import classify_lines, read_log_records
-from contrail.sources.snapshots import archive_cut_off, explode_snapshots, recover_archive_objects, unreadable_snapshots
+from contrail.sources.snapshots import (
+    archive_cut_off,
+    explode_snapshots,
+    records_of,
+    recover_archive_objects,
+    split_snapshots,
+    unreadable_of,
+)
 from contrail.sources.tables import read_table
 from contrail.workspace import new_work_dir
 
@@ -133,13 +140,15 @@ def emission_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_snapshot_ingest(spark: SparkSession, snapshots: DataFrame, out: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Split snapshots into records, archive them as JSON Lines per snapshot and publish them.
 
-    Writes ``out/records`` (parquet), ``out/archive`` (JSON Lines per
-    snapshot), ``out/topic`` (messages, unless Kafka servers are given) and
-    ``out/unreadable`` (ids of snapshots that gave nothing).  Returns the records.
+    Each body is parsed once into ``out/_split`` (records and a readable flag);
+    from it come ``out/archive`` (JSON Lines per snapshot), ``out/topic``
+    (messages, unless Kafka servers are given) and ``out/unreadable`` (ids of
+    snapshots whose body does not parse or has no aircraft list).  Returns the records.
     """
-    explode_snapshots(snapshots).write.parquet(f"{out}/records")
-    unreadable_snapshots(snapshots).select("snapshot_id").write.parquet(f"{out}/unreadable")
-    records = spark.read.parquet(f"{out}/records")
+    split_snapshots(snapshots.select("snapshot_id", "body")).write.parquet(f"{out}/_split")
+    split = spark.read.parquet(f"{out}/_split")
+    unreadable_of(split).write.parquet(f"{out}/unreadable")
+    records = records_of(split)
     write_archive(records, f"{out}/archive")
     publish(to_messages(records, FLIGHT_TOPIC, "record"), folder=f"{out}/topic", bootstrap_servers=bootstrap_servers)
     return records

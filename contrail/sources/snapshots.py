@@ -33,6 +33,36 @@ JSON_OBJECT_PATTERN = json_object_pattern()
 NEXT_TOP_LEVEL_OBJECT = r"\G[\s,]*+(" + JSON_OBJECT_PATTERN + ")"
 
 
+def split_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col: str = "body") -> DataFrame:
+    """Each body parsed once: one row per aircraft element of a readable body, one row with a
+    NULL ``seq`` for a body that gives no element.
+
+    Columns: ``id_col``, seq, record and ``readable`` (the body parses and has a
+    top-level ``acList``).
+    """
+    docs = snapshots.select(id_col, F.from_json(body_col, SNAPSHOT_BODY_SCHEMA).alias("doc"))
+    docs = docs.withColumn("readable", F.col("doc._corrupt_record").isNull() & F.col("doc.acList").isNotNull())
+    # A generator picks the elements of readable bodies; a filter on the parsed
+    # document would be pushed below the parse and parse each body again.
+    items = F.when(F.col("readable"), F.col("doc.acList"))
+    return docs.select(id_col, "readable", F.posexplode_outer(items).alias("seq", "record")).select(
+        id_col,
+        F.col("seq").cast("int").alias("seq"),
+        F.when(F.col("seq").isNotNull(), F.coalesce(F.col("record"), F.lit("null"))).alias("record"),
+        "readable",
+    )
+
+
+def records_of(split: DataFrame, id_col: str = "snapshot_id") -> DataFrame:
+    """The aircraft records of a :func:`split_snapshots` result."""
+    return split.filter(F.col("seq").isNotNull()).select(id_col, "seq", "record")
+
+
+def unreadable_of(split: DataFrame, id_col: str = "snapshot_id") -> DataFrame:
+    """Ids of the snapshots whose body does not parse or has no top-level aircraft list."""
+    return split.filter(~F.col("readable")).select(id_col)
+
+
 def explode_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col: str = "body") -> DataFrame:
     """One row per element of the top-level ``acList`` of each body that parses.
 
@@ -42,18 +72,19 @@ def explode_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_co
     their own rows.
     """
     docs = snapshots.select(id_col, F.from_json(body_col, SNAPSHOT_BODY_SCHEMA).alias("doc"))
-    readable = docs.filter(F.col("doc._corrupt_record").isNull())
-    return readable.select(id_col, F.posexplode("doc.acList").alias("seq", "record")).select(
+    # The generator skips unreadable bodies itself; a filter on the parsed
+    # document would be pushed below the parse and parse each body again.
+    items = F.when(F.col("doc._corrupt_record").isNull(), F.col("doc.acList"))
+    return docs.select(id_col, F.posexplode(items).alias("seq", "record")).select(
         id_col,
         F.col("seq").cast("int").alias("seq"),
         F.coalesce(F.col("record"), F.lit("null")).alias("record"),
     )
 
 
-def unreadable_snapshots(snapshots: DataFrame, body_col: str = "body") -> DataFrame:
-    """Snapshots whose body does not parse as JSON or has no top-level aircraft list."""
-    doc = F.from_json(body_col, SNAPSHOT_BODY_SCHEMA)
-    return snapshots.filter(doc["_corrupt_record"].isNotNull() | doc["acList"].isNull())
+def unreadable_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col: str = "body") -> DataFrame:
+    """Ids of the snapshots whose body does not parse as JSON or has no top-level aircraft list."""
+    return unreadable_of(split_snapshots(snapshots, id_col, body_col), id_col)
 
 
 def read_snapshots(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

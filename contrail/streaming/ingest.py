@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.settings import DEFAULT_TRIGGER, FLIGHT_TOPIC
 from contrail.sinks.archive import write_archive
 from contrail.sinks.messages import publish, to_messages
-from contrail.sources.snapshots import explode_snapshots, unreadable_snapshots
+from contrail.sources.snapshots import records_of, split_snapshots, unreadable_of
 
 
 class SnapshotIngestJob:
     """Split each micro-batch of snapshots into records, archive them per snapshot and publish them.
 
-    Under ``out``: ``records/batch=<id>`` (parquet), ``archive/snapshot_id=<id>``
+    Each body is parsed once into ``_split/batch=<id>``.  Under ``out``:
+    ``records/batch=<id>`` (parquet), ``archive/snapshot_id=<id>``
     (JSON Lines), ``topic/batch=<id>`` (messages, when no Kafka servers are
     given) and ``unreadable/batch=<id>``.  A replayed batch overwrites its own
     folders and its own snapshots' archive partitions, so each snapshot's
@@ -28,25 +29,22 @@ class SnapshotIngestJob:
         self.bootstrap_servers = bootstrap_servers
 
     def process_batch(self, snapshots: DataFrame, batch_id: int) -> None:
-        snapshots = snapshots.select("snapshot_id", "body").persist()
-        try:
-            counts = Observation(f"snapshot_counts_{batch_id}")
-            records = explode_snapshots(snapshots).observe(counts, F.count(F.lit(1)).alias("records"))
-            records_path = f"{self.out}/records/batch={batch_id}"
-            records.write.mode("overwrite").parquet(records_path)
-            if counts.get.get("records", 0):
-                landed = self.spark.read.parquet(records_path)
-                write_archive(landed, f"{self.out}/archive", mode="overwrite")
-                messages = to_messages(landed, FLIGHT_TOPIC, "record")
-                if self.bootstrap_servers:
-                    publish(messages, bootstrap_servers=self.bootstrap_servers)
-                else:
-                    messages.write.mode("overwrite").parquet(f"{self.out}/topic/batch={batch_id}")
-            unreadable_snapshots(snapshots).select("snapshot_id").write.mode("overwrite").parquet(
-                f"{self.out}/unreadable/batch={batch_id}"
-            )
-        finally:
-            snapshots.unpersist()
+        split_path = f"{self.out}/_split/batch={batch_id}"
+        split_snapshots(snapshots.select("snapshot_id", "body")).write.mode("overwrite").parquet(split_path)
+        split = self.spark.read.parquet(split_path)
+        counts = Observation(f"snapshot_counts_{batch_id}")
+        records = records_of(split).observe(counts, F.count(F.lit(1)).alias("records"))
+        records_path = f"{self.out}/records/batch={batch_id}"
+        records.write.mode("overwrite").parquet(records_path)
+        if counts.get.get("records", 0):
+            landed = self.spark.read.parquet(records_path)
+            write_archive(landed, f"{self.out}/archive", mode="overwrite")
+            messages = to_messages(landed, FLIGHT_TOPIC, "record")
+            if self.bootstrap_servers:
+                publish(messages, bootstrap_servers=self.bootstrap_servers)
+            else:
+                messages.write.mode("overwrite").parquet(f"{self.out}/topic/batch={batch_id}")
+        unreadable_of(split).write.mode("overwrite").parquet(f"{self.out}/unreadable/batch={batch_id}")
 
     def start(self, snapshots: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         trigger = trigger or {"processingTime": DEFAULT_TRIGGER}

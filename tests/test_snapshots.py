@@ -2,7 +2,15 @@
 
 import json
 
-from contrail.sources.snapshots import archive_cut_off, explode_snapshots, read_snapshots, recover_archive_objects
+from contrail.sources.snapshots import (
+    archive_cut_off,
+    explode_snapshots,
+    read_snapshots,
+    records_of,
+    recover_archive_objects,
+    split_snapshots,
+    unreadable_of,
+)
 
 # Invented snapshot bodies.
 BODIES = [
@@ -92,3 +100,10 @@ def test_cut_off_object_with_a_complete_inner_object_gives_no_row(spark):
     assert rows == [{"Id": 1, "A": 2}]
     cut = archive_cut_off(df).first()
     assert cut.objects == 1 and cut.cut_off
+
+
+def test_split_parses_once_into_records_and_unreadable_ids(spark):
+    df = spark.createDataFrame(BODIES, "snapshot_id long, body string")
+    split = split_snapshots(df)
+    assert sorted(map(tuple, records_of(split).collect())) == sorted(map(tuple, explode_snapshots(df).collect()))
+    assert sorted(r.snapshot_id for r in unreadable_of(split).collect()) == [3, 4, 5]
