@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.enrich import enrich_routes, lookups_for_join
-from contrail.operators.routes import filter_routes, project_routes, route_present
+from contrail.operators.routes import project_routes, route_present
 from contrail.schemas import LOG_COLUMN_NAMES, RECORD_COLUMN_NAMES
 from contrail.operators.log_lines import log_line
 from contrail.settings import DEFAULT_FACTORS, DEFAULT_TRIGGER, EMISSION_TOPIC, EmissionFactors
 from contrail.sinks.messages import publish, to_messages
 from contrail.sinks.emission_log import write_emission_log
-from contrail.sources.messages import decode_flights, is_end_marker, message_rejects
+from contrail.sources.messages import decode_flights, decoded_where, is_end_marker, message_rejects
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,8 @@ def message_records(messages: DataFrame, lookups: Lookups, factors: EmissionFact
     Works on a stream or a table; nothing is de-duplicated, so retried
     messages give repeated records.
     """
-    decoded = decode_flights(messages.select("value")).filter(F.col("parsed"))
-    routes = project_routes(filter_routes(decoded))
+    decoded = decode_flights(messages.select("value"))
+    routes = project_routes(decoded_where(decoded, F.col("parsed") & route_present()))
     return enrich_routes(routes, lookups.known_airports, lookups.fuel, factors).select(*RECORD_COLUMN_NAMES)
 
 
@@ -118,9 +118,9 @@ class EnrichmentJob:
         try:
             counts = Observation(f"counts_{batch_id}")
             decoded = decode_flights(batch, keep=("msg_id", "value")).observe(counts, *batch_counts_columns())
-            decoded = decoded.filter(F.col("parsed") & route_present())
+            routes_only = decoded_where(decoded, F.col("parsed") & route_present())
             records = (
-                enrich_routes(project_routes(decoded), self.lookups.known_airports, self.lookups.fuel, self.factors)
+                enrich_routes(project_routes(routes_only), self.lookups.known_airports, self.lookups.fuel, self.factors)
                 .select(*RECORD_COLUMN_NAMES)
                 .persist()
             )
