@@ -5,9 +5,12 @@ import io
 import re
 
 from contrail.plans import flights, telemetry
-from contrail.plans.common import log_records
+from contrail.plans.common import airport_lookup, fuel_lookup, log_records
 from contrail.plans.reports import all_mean_reports
 from contrail.schemas import MESSAGE_SCHEMA, OBSERVATION_SCHEMA, SNAPSHOT_TABLE_SCHEMA
+from contrail.sources.emission_log import scan_emission_log
+from contrail.sources.snapshots import explode_snapshots
+from contrail.streaming.enrich import Lookups, message_records
 
 
 def _plan(df) -> str:
@@ -47,3 +50,13 @@ def test_declared_table_schemas_match_the_landed_tables(spark, small_tables):
     for name, schema in (("feed_messages", MESSAGE_SCHEMA), ("observations", OBSERVATION_SCHEMA), ("snapshots", SNAPSHOT_TABLE_SCHEMA)):
         landed = spark.read.parquet(f"{small_tables}/{name}.parquet").schema
         assert [(f.name, f.dataType) for f in landed.fields] == [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_each_message_body_and_line_is_parsed_once(spark, small_tables):
+    lookups = Lookups.load(airport_lookup(spark, small_tables), fuel_lookup(spark, small_tables))
+    messages = spark.read.parquet(f"{small_tables}/feed_messages.parquet")
+    assert _plan(message_records(messages, lookups)).count("from_json(") == 1
+    snapshots = spark.read.parquet(f"{small_tables}/snapshots.parquet")
+    assert _plan(explode_snapshots(snapshots)).count("from_json(") == 1
+    lines = spark.read.parquet(f"{small_tables}/emission_log_lines.parquet")
+    assert _plan(scan_emission_log(lines)).count("regexp_extract_all(") == 1
