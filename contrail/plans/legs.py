@@ -106,3 +106,14 @@ def co2_by_operator_day(spark: SparkSession, tables_dir: str, gap_minutes: int =
         F.count_if(F.col("emission_status") == F.lit("ok")).alias("estimated_legs"),
         F.sum("co2_flight_total").alias("co2_flight_total"),
     )
+
+
+def fleet_emissions_by_type(spark: SparkSession, tables_dir: str, gap_minutes: int = LEG_GAP_MINUTES) -> DataFrame:
+    """Per aircraft type: distinct aircraft, flight legs, legs with an estimate and their summed CO2."""
+    legs = flight_legs(spark, tables_dir, gap_minutes)
+    return legs.groupBy("aircraft_type").agg(
+        F.count_distinct("aircraft_id").alias("aircraft"),
+        F.count(F.lit(1)).alias("legs"),
+        F.count_if(F.col("emission_status") == F.lit("ok")).alias("estimated_legs"),
+        F.sum("co2_flight_total").alias("co2_flight_total"),
+    )

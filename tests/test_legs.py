@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from contrail.plans.common import emission_records
-from contrail.plans.legs import LEG_GAP_MINUTES, co2_by_operator_day, flight_legs, legs_of
+from contrail.plans.legs import LEG_GAP_MINUTES, co2_by_operator_day, fleet_emissions_by_type, flight_legs, legs_of
 
 
 def _python_legs(rows, gap_minutes):
@@ -65,3 +65,17 @@ def test_operator_day_totals_sum_the_legs(spark, data_root):
     for key, (n, ok, total) in expected.items():
         assert got[key][:2] == (n, ok)
         assert abs(got[key][2] - total) <= 1e-9 * max(1.0, abs(total))
+
+
+def test_fleet_totals_sum_the_legs(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    expected = {}
+    for leg in flight_legs(spark, tables).collect():
+        aircraft, n, ok, total = expected.get(leg.aircraft_type, (set(), 0, 0, 0.0))
+        aircraft.add(leg.aircraft_id)
+        expected[leg.aircraft_type] = (aircraft, n + 1, ok + (leg.emission_status == "ok"), total + leg.co2_flight_total)
+    got = {r.aircraft_type: r for r in fleet_emissions_by_type(spark, tables).collect()}
+    assert got.keys() == expected.keys()
+    for key, (aircraft, n, ok, total) in expected.items():
+        assert (got[key].aircraft, got[key].legs, got[key].estimated_legs) == (len(aircraft), n, ok)
+        assert abs(got[key].co2_flight_total - total) <= 1e-9 * max(1.0, abs(total))
