@@ -23,6 +23,7 @@ ORACLE_SQL: dict[str, str] = {
     "flight_json_decode": flights_sql.FLIGHT_JSON_DECODE,
     "emission_log_scan": reports_sql.EMISSION_LOG_SCAN,
     "emission_log_rejects": reports_sql.EMISSION_LOG_REJECTS,
+    "emission_log_reject_reasons": reports_sql.EMISSION_LOG_REJECT_REASONS,
     "co2_by_airline_country": reports_sql.CO2_BY_AIRLINE_COUNTRY,
     "co2_by_aircraft_type": reports_sql.CO2_BY_AIRCRAFT_TYPE,
     "co2_by_destination": reports_sql.CO2_BY_DESTINATION,

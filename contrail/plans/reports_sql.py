@@ -55,6 +55,14 @@ EMISSION_LOG_SCAN = PARSED_LOG + "SELECT * FROM log"
 
 EMISSION_LOG_REJECTS = PARSED_LOG + "SELECT log_file, line_no, line FROM classified WHERE kind = 'reject'"
 
+EMISSION_LOG_REJECT_REASONS = PARSED_LOG + """
+SELECT CASE WHEN raw IS NULL THEN 'unbalanced_quotes'
+            WHEN NOT (len(raw) = 16 OR (len(raw) = 17 AND raw[17] = '')) THEN 'field_count'
+            ELSE 'bad_number' END AS reason,
+       count(*) AS lines
+FROM classified WHERE kind = 'reject' GROUP BY 1
+"""
+
 
 def _mean_by(column: str) -> str:
     return PARSED_LOG + f"""

@@ -61,7 +61,8 @@ def _unquote_null(f: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_kind`` (``skip``, ``record`` or ``reject``) and the sixteen typed columns.
+    """Add ``_kind`` (``skip``, ``record`` or ``reject``), ``_reason`` (why a line is rejected:
+    ``unbalanced_quotes``, ``field_count`` or ``bad_number``) and the sixteen typed columns.
 
     Typed columns are meaningful only for records.  Each stage (the split,
     each unquoted field, the kind) is its own column, so the optimizer
@@ -89,7 +90,13 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(F.coalesce(shape_ok & numbers_ok, F.lit(False)), F.lit("record"))
         .otherwise(F.lit("reject"))
     )
-    staged = staged.withColumn("_kind", kind)
+    reason = (
+        F.when(kind != F.lit("reject"), F.lit(None).cast("string"))
+        .when(F.col("_raw").isNull(), F.lit("unbalanced_quotes"))
+        .when(~shape_ok, F.lit("field_count"))
+        .otherwise(F.lit("bad_number"))
+    )
+    staged = staged.withColumn("_kind", kind).withColumn("_reason", reason)
     typed = {name: F.col(f"_v{i}").try_cast(dtype) for i, (name, dtype) in enumerate(LOG_COLUMNS)}
     return staged.withColumns(typed).drop("_text", "_raw", "_n", "_tail", *[f"_v{i}" for i in range(_N)])
 
@@ -127,3 +134,10 @@ def read_log_records(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path).select(F.col("value").alias("line"))
     return rows_of_kind(classify_lines(lines), "record", LOG_COLUMN_NAMES)
+
+
+def emission_log_reject_reasons(lines: DataFrame) -> DataFrame:
+    """Rejected lines counted by reason."""
+    classified = classify_lines(lines.select("line"))
+    rejected = rows_of_kind(classified, "reject", ("_reason",))
+    return rejected.groupBy(F.col("_reason").alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
