@@ -45,10 +45,11 @@ def within_radius(
         & (F.col("latitude") >= F.lit(lat - band))
         & (F.col("latitude") <= F.lit(lat + band))
     )
-    distance = arc_km(F.col("latitude"), F.col("longitude"), F.lit(lat), F.lit(lon))
-    return near.withColumn("distance_km", distance).filter(
-        (F.col("distance_km") >= F.lit(float(min_km))) & (F.col("distance_km") <= F.lit(float(max_km)))
-    )
+    measured = near.withColumn("distance_km", arc_km(F.col("latitude"), F.col("longitude"), F.lit(lat), F.lit(lon)))
+    in_range = (F.col("distance_km") >= F.lit(float(min_km))) & (F.col("distance_km") <= F.lit(float(max_km)))
+    # A 0-or-1-row generator keeps the distance computed once; a filter on it
+    # would be pushed below the projection and compute it again.
+    return measured.select(F.inline(F.when(in_range, F.array(F.struct(*measured.columns)))))
 
 
 def speed_altitude_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
