@@ -84,7 +84,9 @@ def explode_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_co
 
 def unreadable_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col: str = "body") -> DataFrame:
     """Ids of the snapshots whose body does not parse as JSON or has no top-level aircraft list."""
-    return unreadable_of(split_snapshots(snapshots, id_col, body_col), id_col)
+    docs = snapshots.select(id_col, F.from_json(body_col, SNAPSHOT_BODY_SCHEMA).alias("doc"))
+    bad = F.col("doc._corrupt_record").isNotNull() | F.col("doc.acList").isNull()
+    return docs.select(F.inline(F.when(bad, F.array(F.struct(F.col(id_col))))))
 
 
 def read_snapshots(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

@@ -1,5 +1,7 @@
 """Snapshot splitting and legacy archive recovery, checked against a plain Python reading."""
 
+import contextlib
+import io
 import json
 
 from contrail.sources.snapshots import (
@@ -10,6 +12,7 @@ from contrail.sources.snapshots import (
     recover_archive_objects,
     split_snapshots,
     unreadable_of,
+    unreadable_snapshots,
 )
 
 # Invented snapshot bodies.
@@ -107,3 +110,12 @@ def test_split_parses_once_into_records_and_unreadable_ids(spark):
     split = split_snapshots(df)
     assert sorted(map(tuple, records_of(split).collect())) == sorted(map(tuple, explode_snapshots(df).collect()))
     assert sorted(r.snapshot_id for r in unreadable_of(split).collect()) == [3, 4, 5]
+
+
+def test_unreadable_snapshots_parse_each_body_once(spark):
+    df = spark.createDataFrame(BODIES, "snapshot_id long, body string")
+    assert sorted(r.snapshot_id for r in unreadable_snapshots(df).collect()) == [3, 4, 5]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        unreadable_snapshots(df).explain(mode="formatted")
+    assert buf.getvalue().count("from_json(") == 1
