@@ -79,3 +79,15 @@ def test_fleet_totals_sum_the_legs(spark, data_root):
     for key, (aircraft, n, ok, total) in expected.items():
         assert (got[key].aircraft, got[key].legs, got[key].estimated_legs) == (len(aircraft), n, ok)
         assert abs(got[key].co2_flight_total - total) <= 1e-9 * max(1.0, abs(total))
+
+
+def test_operator_days_do_not_depend_on_the_session_time_zone(spark, small_tables):
+    def days():
+        return sorted((r.operated_by_icao or "", r.day, r.legs) for r in co2_by_operator_day(spark, small_tables).collect())
+
+    in_utc = days()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert days() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
