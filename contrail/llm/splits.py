@@ -22,3 +22,19 @@ def sample_rows(rows: DataFrame, key_cols: list[str], size_col: str, limit: int,
     share = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / float(1 << 20)
     picked = rows.join(F.broadcast(totals), key_cols).where(share * F.col("_total") <= limit)
     return picked.drop("_total")
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, limit: int, id_col: str = "doc_id"
+) -> DataFrame:
+    """Documents with a label of 0 or 1, about ``limit`` of each, as columns of ``docs`` plus ``label``.
+
+    Labels are sampled before the join, so what is broadcast is bounded by ``limit``.
+    Of contradicting labels of one document the larger counts.
+    """
+    known = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("label")).where(
+        F.col("label").isin(0, 1) & F.col(id_col).isNotNull()
+    )
+    known = known.groupBy(id_col).agg(F.max("label").alias("label"))
+    sample = sample_rows(known.withColumn("_size", F.lit(1)), ["label"], "_size", limit, id_col).drop("_size")
+    return docs.drop("label").join(F.broadcast(sample), id_col)
