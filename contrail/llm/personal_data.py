@@ -269,13 +269,16 @@ def _listed(spans: str) -> F.Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
+def _count(kind: str) -> F.Column:
+    return F.size(F.filter("plain_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: plainly written identifiers by kind, and the places of all identifiers found."""
     found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    counts = [
-        F.size(F.filter("plain_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in KINDS
-    ]
     return found.select(
-        "doc_id", *counts, F.sha2(_listed("plain_spans"), 256).alias("base_sha256"), _listed("spans").alias("spans")
+        "doc_id",
+        *map(_count, KINDS),
+        F.sha2(_listed("plain_spans"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
     )

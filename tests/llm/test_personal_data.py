@@ -1,12 +1,13 @@
 """All addresses and numbers below are made up for the tests."""
 
+import hashlib
 import re
 import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from contrail.llm.personal_data import KINDS, find_personal_data, find_spans, passes_luhn, plain_spans
+from contrail.llm.personal_data import KINDS, find_personal_data, find_spans, passes_luhn, personal_data_spans, plain_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -92,3 +93,15 @@ def test_masks_whole_table(documents):
     assert [r.masked_text for r in result] == ["to [email] now", None, "", "x", "x", "é [phone]"]
     assert [tuple(s) for s in result[-1].spans] == [("phone", 2, 17)]
     assert find_personal_data(documents([])).count() == 0
+
+
+def test_document_digest(spark, documents, tmp_path):
+    rows = [(1, "a@b.example 10.0.0.1 a@c.example"), (2, None), (3, "jane (at) example (dot) com +1 212 555 0100")]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    for row in personal_data_spans(spark, str(tmp_path)).collect():
+        text = dict(rows)[row.doc_id] or ""
+        plain = straightforward(text)
+        listed = ",".join(f"{k}:{a}:{b}" for k, a, b in plain)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(k == kind for k, _, _ in plain) for kind in KINDS]
+        assert row.spans == ",".join(f"{k}:{a}:{b}" for k, a, b in find_spans(text)[1])
