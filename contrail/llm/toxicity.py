@@ -215,7 +215,13 @@ def train_embeddings(texts: TokenisedTexts, labels: np.ndarray, rounds: int = 3,
 
 
 def _fit_curve(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve that best turns window scores into chances (Newton steps)."""
+    """Slope and offset of the logistic curve that best turns window scores into chances (Newton steps).
+
+    One harmless text without any known word joins every fifty texts, so that unknown words stay harmless.
+    """
+    unknown = len(odds) // 50 + 1
+    odds = np.concatenate((odds, np.full(unknown, UNKNOWN_ODDS)))
+    labels = np.concatenate((labels, np.zeros(unknown)))
     columns = np.column_stack([odds, np.ones(len(odds))])
     fit = np.array([1.0, 0.0])
     for _ in range(30):

@@ -49,7 +49,8 @@ def test_words_share_grams():
     grams = [set(words.buckets[a:b]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
     assert grams[0] == grams[1] and len(grams[1] & grams[2]) >= 4 and all(grams)
     texts = tokenise(pa.array(["a b a", None, "b"]))
-    assert texts.words.tolist() == [0, 1, 0, 1] and texts.first.tolist() == [0, 3, 3, 4]
+    a, b = texts.words[:2]
+    assert texts.words.tolist() == [a, b, a, b] and a != b and texts.first.tolist() == [0, 3, 3, 4]
 
 
 def test_one_class_or_nothing(spark, documents):
