@@ -18,7 +18,7 @@ def suffix_array(values: np.ndarray, depth: int = 1, limit: int | None = None) -
     place of the first member of its group).  The end of the sequence sorts first.
     """
     n = len(values)
-    order = np.argsort(values, kind="stable")
+    order = np.argsort(values)
     ranks = np.empty(n, np.int64)
     if not n:
         return order, ranks
@@ -32,7 +32,7 @@ def suffix_array(values: np.ndarray, depth: int = 1, limit: int | None = None) -
         ahead = members + depth
         reached = np.where(ahead < n, ranks[np.minimum(ahead, n - 1)] + 1, 0)
         keys = ranks[members] * (n + 1) + reached
-        by_key = np.argsort(keys, kind="stable")
+        by_key = np.argsort(keys)
         keys, members = keys[by_key], members[by_key]
         order[places] = members
         heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
@@ -107,3 +107,39 @@ class FMIndex:
             places = self.before[symbols] + self.rank(symbols, places)
             steps += 1
         return found
+
+
+#: Positions that one strip of the text contributes to the common-prefix search.
+_STRIP = 256
+
+
+def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """Length of the common prefix of each suffix, in sorted order, with the one before; at most ``most``.
+
+    Kasai's walk: going from a position to the next, a common prefix shrinks by no more
+    than one.  Strips of the text are walked side by side.
+    """
+    n = len(text)
+    before = np.full(n, -1, np.int64)
+    before[order[1:]] = order[:-1]
+    padded = np.concatenate((text.astype(np.int32), np.full(most + 1, -1, np.int32)))
+    found = np.zeros(n, np.int64)
+    starts = np.arange(0, n, _STRIP)
+    length = np.zeros(len(starts), np.int64)
+    for step in range(min(_STRIP, n)):
+        here = starts + step
+        here = here[here < n]
+        length = np.maximum(length[: len(here)] - 1, 0)
+        other = before[here]
+        length[other < 0] = 0
+        growing = np.flatnonzero((other >= 0) & (length < most))
+        while len(growing):
+            at = length[growing]
+            left, right = here[growing] + at, other[growing] + at
+            # Beyond the text every position is -1, which must not match itself.
+            same = (padded[left] == padded[right]) & (padded[left] >= 0)
+            growing = growing[same]
+            length[growing] += 1
+            growing = growing[length[growing] < most]
+        found[here] = length
+    return found[order]
