@@ -27,6 +27,13 @@ class SuffixArrayFinder:
         self.seen = np.zeros(0, f"S{WINDOW_BYTES}")
 
     def __call__(self, anchors: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # Copies of a whole stretch hold nothing new.
+        numbers = np.array(list({s: i for i, s in reversed(list(enumerate(stretches)))}.values()))
+        numbers.sort()
+        owner, window = self._search(anchors[numbers], [stretches[i] for i in numbers])
+        return numbers[owner], window
+
+    def _search(self, anchors: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         text = np.frombuffer(b"".join(stretches), np.uint8)
         sizes = np.array([len(s) for s in stretches])
         ends = np.cumsum(sizes)
@@ -34,7 +41,7 @@ class SuffixArrayFinder:
         packed = np.zeros(len(text), np.uint64)
         for i in range(8):
             packed = (packed << np.uint64(8)) | padded[i : i + len(text)]
-        order, _ = suffix_array(packed, depth=8, limit=WINDOW_BYTES)
+        order, _ = suffix_array(packed, depth=8)
         heads = np.flatnonzero(common_prefixes(text, order, WINDOW_BYTES) < WINDOW_BYTES)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         whole = np.arange(len(text)) + WINDOW_BYTES <= ends[owner]

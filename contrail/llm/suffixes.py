@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(values: np.ndarray, depth: int = 1, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(values: np.ndarray, depth: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Sort all suffixes by Larsson-Sadakane refinement.
 
     Suffixes are first grouped by their leading value, then every group that is
@@ -13,7 +13,6 @@ def suffix_array(values: np.ndarray, depth: int = 1, limit: int | None = None) -
     and the depth doubles.  Sorted groups are never touched again.
 
     ``depth`` says how many positions one value stands for (packed values overlap).
-    With ``limit`` the refinement stops once that many positions are compared.
     Returns the suffixes in order and, by position, each suffix's group number (the
     place of the first member of its group).  The end of the sequence sorts first.
     """
@@ -27,7 +26,7 @@ def suffix_array(values: np.ndarray, depth: int = 1, limit: int | None = None) -
     sizes = np.diff(np.append(heads, n))
     ranks[order] = np.repeat(heads, sizes)
     places = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    while len(places) and (limit is None or depth < limit):
+    while len(places):
         members = order[places]
         ahead = members + depth
         reached = np.where(ahead < n, ranks[np.minimum(ahead, n - 1)] + 1, 0)

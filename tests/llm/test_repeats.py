@@ -101,3 +101,27 @@ def test_common_prefixes():
             same = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
             assert found[i] == min(same, 9)
         assert found[0] == 0
+
+
+def test_suffix_array_finder_on_near_copies():
+    rng = random.Random(3)
+    base = bytes(rng.choices(b"abcdefgh", k=400))
+    stretches, seen, expected = [], set(), set()
+    for number in range(1500):
+        start = rng.randrange(300)
+        stretch = bytearray(base[start : start + rng.randint(100, 169)])
+        if rng.random() < 0.5:
+            stretch[rng.randrange(len(stretch))] = 65 + number % 26
+        stretches.append(bytes(stretch))
+        for at in range(len(stretch) - 99):
+            window = stretches[-1][at : at + 100]
+            if window not in seen:
+                seen.add(window)
+                expected.add((number, at))
+    for size in (1500, 400):
+        finder, found = repeated_bytes.SuffixArrayFinder(), set()
+        for start in range(0, 1500, size):
+            part = stretches[start : start + size]
+            owners, windows = finder(np.zeros(len(part), np.int64), part)
+            found |= set(zip((owners + start).tolist(), windows.tolist(), strict=True))
+        assert found == expected
