@@ -32,10 +32,10 @@ from contrail.sinks.messages import publish, read_published, to_messages
 from contrail.sinks.reports import read_report, write_report, write_reports_concurrently
 from contrail.sources.emission_log import classify_lines, read_log_records
 from contrail.sources.snapshots import (
-    archive_cut_off,
+    archive_records,
     explode_snapshots,
     records_of,
-    recover_archive_objects,
+    split_archives,
     split_snapshots,
     unreadable_of,
 )
@@ -163,12 +163,14 @@ def run_legacy_recovery(spark: SparkSession, archives: DataFrame, out: str) -> D
     """Recover the records of old comma-joined archive files and rewrite them as JSON Lines.
 
     Writes ``out/records`` (parquet), ``out/jsonl`` (one folder per archive
-    file) and ``out/cut_off`` (per file: objects found and whether it was
-    cut off).  Returns (archive_file, seq, record).
+    file) and ``out/cut_off`` (per file: objects found, damaged ones skipped and whether
+    it was cut off).  Returns (archive_file, seq, record).
     """
-    recover_archive_objects(archives.select("archive_file", "content")).write.parquet(f"{out}/records")
-    archive_cut_off(archives.select("archive_file", "content")).write.parquet(f"{out}/cut_off")
-    records = spark.read.parquet(f"{out}/records")
+    split = split_archives(archives.select("archive_file", "content"))
+    split.write.parquet(f"{out}/records")
+    split = spark.read.schema(split.schema).parquet(f"{out}/records")
+    split.select("archive_file", F.size("records").alias("objects"), "skipped", "cut_off").write.parquet(f"{out}/cut_off")
+    records = archive_records(split)
     write_archive(records, f"{out}/jsonl", partition_col="archive_file")
     return records.select("archive_file", "seq", "record")
 

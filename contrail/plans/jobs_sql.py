@@ -27,29 +27,3 @@ SELECT CAST(row_number() OVER (ORDER BY aircraft_type ASC NULLS FIRST) AS INTEGE
        aircraft_type, avg_co2_per_pax
 FROM means
 """
-
-
-def _object_pattern(depth: int = 4) -> str:
-    """An RE2 pattern for one JSON object holding objects nested up to ``depth`` levels."""
-    string = r'"(?:[^"\\]|\\.)*"'
-    pattern = r'\{(?:[^{}"]|' + string + r')*\}'
-    for _ in range(depth):
-        pattern = r'\{(?:[^{}"]|' + string + r'|' + pattern + r')*\}'
-    return pattern
-
-
-# The leading run of complete objects of each old archive, found with RE2, and its objects
-# that parse as one JSON object.
-_OBJECT = _object_pattern()
-LEGACY_ARCHIVE_RECOVERY = r"""
-WITH runs AS (
-  SELECT archive_file, regexp_extract(content, '^((?:[\s,]*__OBJECT__)*)', 1) AS run FROM legacy_archives
-), found AS (
-  SELECT archive_file,
-         list_filter(regexp_extract_all(run, '__OBJECT__'),
-                     lambda o: CASE WHEN coalesce(json_valid(o), false) THEN json_type(o) = 'OBJECT' ELSE false END) AS objs
-  FROM runs
-)
-SELECT archive_file, CAST(i - 1 AS INTEGER) AS seq, objs[i] AS record
-FROM found, LATERAL (SELECT unnest(generate_series(1, len(objs))) AS i)
-""".replace("__OBJECT__", _OBJECT)

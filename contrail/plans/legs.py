@@ -57,7 +57,8 @@ def _run_numbers(start: str, previous_end: Column, keys: tuple[str, ...], gap_us
 def legs_of(records: DataFrame, gap_minutes: int = LEG_GAP_MINUTES) -> DataFrame:
     """One row per leg of emission records carrying aircraft_id and position_time.
 
-    Emission fields come from the leg's last record (ties broken by the fields themselves).
+    Emission fields come from the leg's last record that has an estimate, or else from its last
+    record (ties broken by the fields themselves).
     """
     gap_us = gap_minutes * 60 * 1_000_000
     hour_key = ROUTE_KEY + ("_hour",)
@@ -67,9 +68,10 @@ def legs_of(records: DataFrame, gap_minutes: int = LEG_GAP_MINUTES) -> DataFrame
         "_session",
         _run_numbers("position_time", F.lag("position_time").over(in_hour), hour_key, gap_us),
     )
-    # The latest record wins; equal times fall back to the record's own fields, so the
-    # choice is the same on every run.
-    last = F.max(F.struct(F.col("position_time").alias("_at"), *LEG_FIELDS))
+    # The latest record with an estimate wins, or the latest if none has one; equal times fall
+    # back to the record's own fields, so the choice is the same on every run.
+    estimated = F.col("emission_status") == F.lit("ok")
+    last = F.max(F.struct(estimated.alias("_estimated"), F.col("position_time").alias("_at"), *LEG_FIELDS))
     sessions = staged.groupBy(*hour_key, "_session").agg(
         F.min("position_time").alias("leg_start"),
         F.max("position_time").alias("leg_end"),

@@ -53,7 +53,6 @@ ORACLE_SQL: dict[str, str] = {
     "backfill_emission_log": jobs_sql.BACKFILL_EMISSION_LOG,
     "emission_reports": jobs_sql.EMISSION_REPORTS,
     "report_sink": jobs_sql.REPORT_SINK,
-    "legacy_archive_recovery": jobs_sql.LEGACY_ARCHIVE_RECOVERY,
     "flight_stream_source": stream_sql.FLIGHT_STREAM_SOURCE,
     "stream_emissions": stream_sql.STREAM_EMISSIONS,
     "enrich_flight_stream": stream_sql.ENRICH_FLIGHT_STREAM,

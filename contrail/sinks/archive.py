@@ -23,6 +23,6 @@ def write_archive(records: DataFrame, path: str, partition_col: str = "snapshot_
 
 def read_archive(spark: SparkSession, path: str, partition_col: str = "snapshot_id", key_type: str = "long") -> DataFrame:
     """The archive read back: one row per written line, the partition value and the line as ``record``."""
-    return spark.read.text(path).select(
+    return spark.read.schema(f"value string, `{partition_col}` string").text(path).select(
         F.col(partition_col).cast(key_type).alias(partition_col), F.col("value").alias("record")
     )

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from contrail.settings import DEFAULT_MESSAGE_KEY
 
@@ -38,21 +37,4 @@ def publish(messages: DataFrame, folder: str | None = None, bootstrap_servers: s
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """Messages landed by :func:`publish` under ``folder``."""
-    return spark.read.parquet(folder).select("topic", "key", "value")
-
-
-def start_publish_stream(
-    messages: DataFrame,
-    bootstrap_servers: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Publish a stream of framed messages to Kafka (at-least-once), checkpointed at ``checkpoint``."""
-    writer = (
-        messages.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return spark.read.schema("key string, value string, topic string").parquet(folder).select("topic", "key", "value")

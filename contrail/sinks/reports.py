@@ -11,7 +11,15 @@ from pyspark.sql import types as T
 
 
 # Headerless comma CSV; text holding a comma, quote or line break is quoted with inner quotes doubled.
-REPORT_CSV_OPTIONS = {"header": "false", "sep": ",", "quote": '"', "escape": '"'}
+# Spaces at the edges of a text are part of it.
+REPORT_CSV_OPTIONS = {
+    "header": "false",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_report(df: DataFrame, path: str, order: Sequence[Column], single_file: bool = True) -> None:
@@ -41,7 +49,7 @@ def write_reports_concurrently(writes: Sequence[Callable[[], None]], parallelism
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A single-file report read back in line order with a 1-based ``line_no``; empty fields read as NULL."""
-    rows = spark.read.schema(schema).options(**REPORT_CSV_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**REPORT_CSV_OPTIONS, multiLine=True).csv(path)
     rows = rows.withColumn("_pos", F.monotonically_increasing_id())
     line_no = F.row_number().over(Window.orderBy("_pos")).cast("int")
     return rows.select(line_no.alias("line_no"), *schema.fieldNames())

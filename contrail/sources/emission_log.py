@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from contrail.schemas import LOG_COLUMNS, LOG_COLUMN_NAMES
 from contrail.settings import LOG_HEADER
+from contrail.sinks.emission_log import LOG_WRITE_OPTIONS
 
 # Java regular expressions of the line grammar.  Possessive quantifiers keep
 # long fields from backtracking; ``\z`` anchors at the very end of the text
 # (``$`` would also match before a final line break).
 _QUOTED = '"(?:[^"]++|"")*+"'
-_PLAIN = '[^;"]*+'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
+_PLAIN = '[^;"]*+(?:"[^"]*+"[^;"]*+)*+'
+_FIELD = f"(?:{_QUOTED}(?=;|\\z)|{_PLAIN})"
 WELL_FORMED = f"^{_FIELD}(?:;{_FIELD})*+\\z"
 FIELD_AT_START = f"(?<=^|;){_FIELD}"
 
@@ -56,7 +57,7 @@ def _fields(text: Column) -> Column:
 def _unquote_null(f: Column) -> Column:
     """A raw field without its quotes (inner ``""`` read as ``"``), the text ``null`` as NULL."""
     inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(f.startswith('"'), inner).otherwise(f)
+    value = F.when(f.startswith('"') & f.rlike(f"^{_QUOTED}\\z"), inner).otherwise(f)
     return F.when(value == F.lit("null"), F.lit(None).cast("string")).otherwise(value)
 
 
@@ -128,12 +129,15 @@ def emission_log_rejects(lines: DataFrame) -> DataFrame:
 
 
 def read_log_records(spark: SparkSession, path: str) -> DataFrame:
-    """The typed sixteen-column records of every log file under ``path``.
+    """The typed sixteen-column records of every log file that this library wrote under ``path``.
 
-    Lines are parsed independently, so this needs no numbering and no shuffle.
+    A quoted field may hold line breaks.  The writer puts ``null`` for missing text and
+    nothing for empty text, which the CSV reader would take for missing.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    return rows_of_kind(classify_lines(lines), "record", LOG_COLUMN_NAMES)
+    names = ", ".join(f"`{name}` string" for name in LOG_COLUMN_NAMES)
+    written = spark.read.schema(names).options(**LOG_WRITE_OPTIONS | {"nullValue": ""}, multiLine=True).csv(path)
+    texts = {name: F.when(F.col(name).isNull(), "").when(F.col(name) != "null", F.col(name)) for name in LOG_COLUMN_NAMES}
+    return written.select(*[texts[name].try_cast(dtype).alias(name) for name, dtype in LOG_COLUMNS])
 
 
 def emission_log_reject_reasons(lines: DataFrame) -> DataFrame:

@@ -5,32 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.json_text import is_single_value, split_joined_objects
 from contrail.schemas import SNAPSHOT_BODY_SCHEMA
-from contrail.sources.messages import is_json_object
 
-# Objects nested this deep inside a record are still found whole.
-OBJECT_NESTING = 4
+def _parsed(body_col: str) -> Column:
+    """The document, or NULL if the body has more than one JSON value."""
+    return F.when(is_single_value(F.col(body_col)), F.from_json(body_col, SNAPSHOT_BODY_SCHEMA))
 
 
-def json_object_pattern(depth: int = OBJECT_NESTING) -> str:
-    """A Java regex for one JSON object holding objects nested up to ``depth`` levels.
-
-    Strings may hold braces, commas and escaped quotes.  Possessive
-    quantifiers keep long objects from backtracking.
-    """
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    pattern = r'\{(?:[^{}"]++|' + string + r')*+\}'
-    for _ in range(depth):
-        pattern = r'\{(?:[^{}"]++|' + string + r'|' + pattern + r')*+\}'
-    return pattern
-
-
-JSON_OBJECT_PATTERN = json_object_pattern()
-
-# The next top-level object of a comma-joined run: ``\\G`` pins each match to
-# the end of the previous one, so matching stops at the first object that is
-# cut off instead of resuming inside it.
-NEXT_TOP_LEVEL_OBJECT = r"\G[\s,]*+(" + JSON_OBJECT_PATTERN + ")"
+def _record(element: Column) -> Column:
+    """An element as JSON text; the reader gives a JSON null as NULL and a text without its quotes."""
+    is_json = element.startswith("{") | element.startswith("[") | is_single_value(element)
+    quoted = F.regexp_extract(F.to_json(F.struct(element.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
+    return F.when(element.isNull(), "null").when(F.coalesce(is_json, F.lit(False)), element).otherwise(quoted)
 
 
 def split_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col: str = "body") -> DataFrame:
@@ -40,7 +27,7 @@ def split_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col:
     Columns: ``id_col``, seq, record and ``readable`` (the body parses and has a
     top-level ``acList``).
     """
-    docs = snapshots.select(id_col, F.from_json(body_col, SNAPSHOT_BODY_SCHEMA).alias("doc"))
+    docs = snapshots.select(id_col, _parsed(body_col).alias("doc"))
     docs = docs.withColumn("readable", F.col("doc._corrupt_record").isNull() & F.col("doc.acList").isNotNull())
     # A generator picks the elements of readable bodies; a filter on the parsed
     # document would be pushed below the parse and parse each body again.
@@ -48,7 +35,7 @@ def split_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col:
     return docs.select(id_col, "readable", F.posexplode_outer(items).alias("seq", "record")).select(
         id_col,
         F.col("seq").cast("int").alias("seq"),
-        F.when(F.col("seq").isNotNull(), F.coalesce(F.col("record"), F.lit("null"))).alias("record"),
+        F.when(F.col("seq").isNotNull(), _record(F.col("record"))).alias("record"),
         "readable",
     )
 
@@ -71,24 +58,17 @@ def explode_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_co
     ``acList`` or hold an empty one give no rows; identical bodies each give
     their own rows.
     """
-    docs = snapshots.select(id_col, F.from_json(body_col, SNAPSHOT_BODY_SCHEMA).alias("doc"))
+    docs = snapshots.select(id_col, _parsed(body_col).alias("doc"))
     # The generator skips unreadable bodies itself; a filter on the parsed
     # document would be pushed below the parse and parse each body again.
     items = F.when(F.col("doc._corrupt_record").isNull(), F.col("doc.acList"))
     return docs.select(id_col, F.posexplode(items).alias("seq", "record")).select(
         id_col,
         F.col("seq").cast("int").alias("seq"),
-        F.coalesce(F.col("record"), F.lit("null")).alias("record"),
+        _record(F.col("record")).alias("record"),
     )
 
 
-def unreadable_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col: str = "body") -> DataFrame:
-    """Ids of the snapshots whose body does not parse as JSON or has no top-level aircraft list."""
-    docs = snapshots.select(id_col, F.from_json(body_col, SNAPSHOT_BODY_SCHEMA).alias("doc"))
-    bad = F.col("doc._corrupt_record").isNotNull() | F.col("doc.acList").isNull()
-    return docs.select(F.inline(F.when(bad, F.array(F.struct(F.col(id_col))))))
-
-
 def read_snapshots(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Snapshot documents saved one per file under ``path``, as (snapshot_id, body) rows.
 
@@ -100,31 +80,21 @@ def read_snapshots(spark: SparkSession, path: str, streaming: bool = False) -> D
     return raw.select(name.try_cast("long").alias("snapshot_id"), F.col("value").alias("body"))
 
 
-def recover_archive_objects(archives: DataFrame, content_col: str = "content") -> DataFrame:
-    """Split old archive contents written as ``{...},{...},`` into one record per complete object.
+_SPLIT = "struct<records: array<string>, skipped: int, cut_off: boolean>"
 
-    Extra columns pass through.  ``seq`` counts complete objects from 0; a
-    final object cut off mid-text gives no row.
-    """
-    rest = [c for c in archives.columns if c != content_col]
-    return archives.select(*rest, F.posexplode(_complete_objects(F.col(content_col))).alias("seq", "record")).withColumn(
-        "seq", F.col("seq").cast("int")
-    )
 
+def split_archives(archives: DataFrame, content_col: str = "content") -> DataFrame:
+    """Split old archive contents written as ``{...},{...},`` into complete objects, nested to any depth.
 
-def _complete_objects(content: Column) -> Column:
-    """The leading run of complete top-level objects, up to the first that is cut off or not JSON."""
-    found = F.regexp_extract_all(content, F.lit(NEXT_TOP_LEVEL_OBJECT), 1)
-    first_bad = F.array_position(F.transform(found, lambda o: is_json_object(o)), False)
-    return F.when(first_bad == 0, found).otherwise(F.slice(found, F.lit(1), (first_bad - 1).cast("int")))
+    Replaces the content by ``records`` (JSON texts in order), ``skipped`` (damaged objects and other
+    text left out) and ``cut_off`` (the file ends inside an object).  A missing content has no records.
+    """
+    split = F.udf(lambda text: tuple(split_joined_objects(text or "")), _SPLIT, useArrow=True)
+    rest = [c for c in archives.columns if c != content_col]
+    return archives.select(*rest, split(content_col).alias("_split")).select(*rest, "_split.*")
 
 
-def archive_cut_off(archives: DataFrame, content_col: str = "content") -> DataFrame:
-    """Per archive: complete objects found and whether text is left after the last one (a cut-off file)."""
-    leftover = F.regexp_replace(F.col(content_col), NEXT_TOP_LEVEL_OBJECT, "")
-    rest = [c for c in archives.columns if c != content_col]
-    return archives.select(
-        *rest,
-        F.size(_complete_objects(F.col(content_col))).alias("objects"),
-        (F.regexp_replace(leftover, r"[\s,]+", "") != F.lit("")).alias("cut_off"),
-    )
+def archive_records(split: DataFrame) -> DataFrame:
+    """One row per object of a :func:`split_archives` result, with ``seq`` from 0 in each file."""
+    rest = [c for c in split.columns if c not in ("records", "skipped", "cut_off")]
+    return split.select(*rest, F.posexplode("records").alias("seq", "record")).withColumn("seq", F.col("seq").cast("int"))

@@ -15,7 +15,7 @@ from contrail.operators.log_lines import log_line
 from contrail.settings import DEFAULT_FACTORS, DEFAULT_TRIGGER, EMISSION_TOPIC, EmissionFactors
 from contrail.sinks.messages import publish, to_messages
 from contrail.sinks.emission_log import write_emission_log
-from contrail.sources.messages import decode_flights, decoded_where, is_end_marker, message_rejects
+from contrail.sources.messages import decode_flights, decoded_where, is_end_marker, message_ids, message_rejects
 
 
 @dataclass(frozen=True)
@@ -87,10 +87,12 @@ class EnrichmentJob:
     * ``records/batch=<id>``  emission records with their status (parquet)
     * ``log/batch=<id>``      the ``;`` emission log with its header
     * ``rejects/batch=<id>``  messages that are neither EOF nor one JSON object
+    * ``end_markers/batch=<id>``  the ``EOF`` messages
     * ``counts/batch=<id>``   messages, end markers, decoded, rejected and routes of the batch
 
     With ``bootstrap_servers`` each log line is also published to the
-    emission topic under the key ``raw`` (at-least-once, as Kafka sinks are).
+    emission topic (at-least-once, as Kafka sinks are), under the key ``raw`` or the record
+    column ``key_col``, which spreads the traffic over partitions.
 
     Every write overwrites its own batch folder, so a batch replayed after a
     failure replaces its earlier attempt instead of adding to it; together
@@ -105,19 +107,21 @@ class EnrichmentJob:
         out: str,
         factors: EmissionFactors = DEFAULT_FACTORS,
         bootstrap_servers: str | None = None,
+        key_col: str | None = None,
     ):
         self.spark = spark
         self.lookups = lookups
         self.out = out
         self.factors = factors
         self.bootstrap_servers = bootstrap_servers
+        self.key_col = key_col
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("msg_id", "kafka_partition", "kafka_offset", "value").persist()
+        batch = batch.select(*message_ids(batch), "value").persist()
         records = None
         try:
             counts = Observation(f"counts_{batch_id}")
-            decoded = decode_flights(batch, keep=("msg_id", "value")).observe(counts, *batch_counts_columns())
+            decoded = decode_flights(batch, keep=("value",)).observe(counts, *batch_counts_columns())
             routes_only = decoded_where(decoded, F.col("parsed") & route_present())
             records = (
                 enrich_routes(project_routes(routes_only), self.lookups.known_airports, self.lookups.fuel, self.factors)
@@ -129,10 +133,12 @@ class EnrichmentJob:
                 records.write.mode("overwrite").parquet(f"{self.out}/records/batch={batch_id}")
                 write_emission_log(records.select(*LOG_COLUMN_NAMES), f"{self.out}/log/batch={batch_id}", mode="overwrite")
                 if self.bootstrap_servers:
-                    publish(to_messages(records, EMISSION_TOPIC, log_line()), bootstrap_servers=self.bootstrap_servers)
+                    publish(to_messages(records, EMISSION_TOPIC, log_line(), self.key_col), bootstrap_servers=self.bootstrap_servers)
             observed_counts = counts.get
             if observed_counts.get("rejected", 0):
                 message_rejects(batch).write.mode("overwrite").parquet(f"{self.out}/rejects/batch={batch_id}")
+            if observed_counts.get("end_markers", 0):
+                batch.where(is_end_marker(F.col("value"))).write.mode("overwrite").parquet(f"{self.out}/end_markers/batch={batch_id}")
             if observed_counts.get("messages", 0) or observed_counts.get("end_markers", 0):
                 row = (batch_id, observed_counts["messages"], observed_counts["end_markers"],
                        observed_counts["decoded"], observed_counts["rejected"], routes)

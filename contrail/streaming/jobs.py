@@ -45,9 +45,12 @@ def _lookups(spark: SparkSession, tables_dir: str) -> Lookups:
 
 
 def _read_or_empty(spark: SparkSession, path: str, columns: tuple[str, ...], schema) -> DataFrame:
+    """What a stream wrote; no rows if it had nothing to write, so that the folder does not exist."""
     try:
         return spark.read.parquet(path).select(*columns)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -38,6 +38,15 @@ def test_legs_match_python_sessionization(spark, data_root):
     assert legs.agg(F.sum("observations")).first()[0] == records.count()
 
 
+def test_no_leg_lacks_an_estimate_that_one_of_its_records_has(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    records = emission_records(spark, tables, keep=("aircraft_id", "position_time")).where("emission_status = 'ok'")
+    missing = legs_of(emission_records(spark, tables, keep=("aircraft_id", "position_time"))).where("emission_status <> 'ok'")
+    inside = F.col("position_time").between(F.col("leg_start"), F.col("leg_end"))
+    same = missing.select("aircraft_id", "from_airport", "to_airport", "leg_start", "leg_end")
+    assert records.join(same, ["aircraft_id", "from_airport", "to_airport"]).where(inside).isEmpty()
+
+
 def test_leg_across_midnight_stays_whole(spark):
     # Invented records of one aircraft flying across midnight, then again hours later.
     base = dt.datetime(2026, 5, 4, 23, 40)

@@ -92,3 +92,20 @@ def test_field_count_law(spark):
     # split on separators outside quotes
     fields = lines.select(F.size(F.regexp_extract_all("line", F.lit('(?<=^|;)(?:"(?:[^"]|"")*"|[^;"]*)'), 0)).alias("n"))
     assert {r.n for r in fields.collect()} == {16}
+
+
+def test_line_breaks_and_empty_text_survive_the_log_file(spark, tmp_path):
+    # Invented records whose texts hold line breaks, quotes and edge spaces.
+    odd = [("a\nb", "c\rd", "", "e\r\nf", " g ", '"', 1, ";", "h;\n", "\n", "i", None, "", 0.5, 1.0, 2.0), *RECORDS]
+    records = spark.createDataFrame(odd, LOG_SCHEMA)
+    write_emission_log(records, str(tmp_path / "log"))
+    found = read_log_records(spark, str(tmp_path / "log"))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, odd))
+
+
+def test_quotes_inside_plain_fields(spark):
+    lines = ['A;Air "X" Lines;C;D;QAAA;QBBB;12;T;M;2;2001;QA;QB;0.5;10.0;20.0',
+             'A;Air "X;Y" Lines;C;D;QAAA;QBBB;12;"T";M;2;2001;QA;QB;0.5;10.0;20.0;',
+             'A;Air "X Lines;C;D;QAAA;QBBB;12;T;M;2;2001;QA;QB;0.5;10.0;20.0']
+    parsed = scan_emission_log(_lines(spark, lines)).orderBy("line_no").collect()
+    assert [(r.line_no, r.operated_by, r.aircraft_type) for r in parsed] == [(1, 'Air "X" Lines', "T"), (2, 'Air "X;Y" Lines', "T")]

@@ -95,3 +95,11 @@ def test_report_job_writes_ten_reports(spark, data_root, tmp_path):
     assert {r.report for r in means.select("report").distinct().collect()} == {l for l, _ in MEAN_REPORTS}
     with pytest.raises(Exception):
         run_emission_reports(spark, lines, out)
+
+
+def test_report_text_survives_the_file(spark, tmp_path):
+    # Invented group names that differ only in white space, or hold separators.
+    names = ["W18H", "W18H ", " W18H", "a\nb", 'say "hi", twice', "c\td"]
+    report = spark.createDataFrame([(n, 1.0) for n in names], REPORT_SCHEMA)
+    write_report(report, str(tmp_path / "report"), [F.col("aircraft_type")])
+    assert [r.aircraft_type for r in read_report(spark, str(tmp_path / "report"), REPORT_SCHEMA).collect()] == sorted(names)

@@ -9,6 +9,7 @@ from contrail.schemas import LOG_COLUMN_NAMES, MESSAGE_SCHEMA, RECORD_COLUMN_NAM
 from contrail.settings import LOG_HEADER
 from contrail.sinks.emission_log import start_emission_log_stream
 from contrail.sources.emission_log import read_log_records
+from contrail.sources.messages import read_flight_stream
 from contrail.streaming.enrich import EnrichmentJob, Lookups, message_records, start_emission_stream
 from contrail.streaming.ingest import SnapshotIngestJob
 from contrail.streaming.metrics import latest_rows, running_co2_by_airline, running_route_counts, start_update_stream
@@ -156,3 +157,16 @@ def test_log_file_sink_restart_neither_loses_nor_repeats(spark, small_tables, tm
     assert _multiset(read_log_records(spark, log).collect()) == expected
     for part in (tmp_path / "log").glob("part-*"):
         assert part.read_text().splitlines()[0] == LOG_HEADER
+
+
+def test_live_reader_feeds_the_enrichment_job(spark, small_tables, tmp_path):
+    landed = spark.read.parquet(f"{small_tables}/feed_messages.parquet").select("value").where("value not like '%\\n%'")
+    landed.write.text(str(tmp_path / "messages"))
+    lookups = Lookups.load(airport_lookup(spark, small_tables), fuel_lookup(spark, small_tables))
+    out = str(tmp_path / "out")
+    job = EnrichmentJob(spark, lookups, out)
+    stream = read_flight_stream(spark, "text", path=str(tmp_path / "messages"))
+    job.start(stream, str(tmp_path / "checkpoint"), RUN_TO_END).awaitTermination()
+    assert job.records().count() == message_records(landed, lookups).count() > 0
+    ended = landed.where("value = 'EOF'").count()
+    assert spark.read.parquet(f"{out}/end_markers").count() == ended > 0
