@@ -234,8 +234,9 @@ def join_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
         .select("node", "group", task.alias("task"), block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
+    # Members grow with the corpus, so this is a merge join at every size.
     checked = stage(
-        texts.join(members, texts["doc_id"] == members["node"])
+        texts.join(members.hint("merge"), texts["doc_id"] == members["node"])
         .select("node", "group", "block", "low", "high", "task", "text")
         .groupBy("task", "low", "high")
         .applyInArrow(_check_task, "node long, links long, parent long")
