@@ -92,7 +92,8 @@ class EnrichmentJob:
 
     With ``bootstrap_servers`` each log line is also published to the
     emission topic (at-least-once, as Kafka sinks are), under the key ``raw`` or the record
-    column ``key_col``, which spreads the traffic over partitions.
+    column ``key_col``, which spreads the traffic over partitions.  Without servers, ``land_topic``
+    writes those messages to ``topic/batch=<id>``.
 
     Every write overwrites its own batch folder, so a batch replayed after a
     failure replaces its earlier attempt instead of adding to it; together
@@ -108,6 +109,7 @@ class EnrichmentJob:
         factors: EmissionFactors = DEFAULT_FACTORS,
         bootstrap_servers: str | None = None,
         key_col: str | None = None,
+        land_topic: bool = False,
     ):
         self.spark = spark
         self.lookups = lookups
@@ -115,6 +117,7 @@ class EnrichmentJob:
         self.factors = factors
         self.bootstrap_servers = bootstrap_servers
         self.key_col = key_col
+        self.land_topic = land_topic
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*message_ids(batch), "value").persist()
@@ -132,8 +135,11 @@ class EnrichmentJob:
             if routes:
                 records.write.mode("overwrite").parquet(f"{self.out}/records/batch={batch_id}")
                 write_emission_log(records.select(*LOG_COLUMN_NAMES), f"{self.out}/log/batch={batch_id}", mode="overwrite")
+                lines = to_messages(records, EMISSION_TOPIC, log_line(), self.key_col)
                 if self.bootstrap_servers:
-                    publish(to_messages(records, EMISSION_TOPIC, log_line(), self.key_col), bootstrap_servers=self.bootstrap_servers)
+                    publish(lines, bootstrap_servers=self.bootstrap_servers)
+                elif self.land_topic:
+                    lines.write.mode("overwrite").parquet(f"{self.out}/topic/batch={batch_id}")
             observed_counts = counts.get
             if observed_counts.get("rejected", 0):
                 message_rejects(batch).write.mode("overwrite").parquet(f"{self.out}/rejects/batch={batch_id}")

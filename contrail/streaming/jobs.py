@@ -16,6 +16,7 @@ from contrail.operators.enrich import estimate_emissions
 from contrail.plans.common import airport_lookup, fuel_lookup
 from contrail.schemas import (
     LOG_COLUMN_NAMES,
+    LOG_SCHEMA,
     MESSAGE_SCHEMA,
     OBSERVATION_SCHEMA,
     RECORD_COLUMN_NAMES,
@@ -27,6 +28,7 @@ from contrail.sources.tables import read_table_stream
 from contrail.streaming.enrich import EnrichmentJob, Lookups, message_records, start_emission_stream
 from contrail.streaming.ingest import SnapshotIngestJob
 from contrail.streaming.metrics import latest_rows, running_co2_by_airline, running_route_counts, start_update_stream
+from contrail.streaming.topic_log import TopicLogJob
 from contrail.workspace import new_work_dir
 
 RUN_TO_END = {"availableNow": True}
@@ -88,6 +90,29 @@ def enrich_flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_or_empty(spark, f"{out}/records", RECORD_COLUMN_NAMES, schema)
 
 
+def publish_live_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live job from topic to topic: messages as a broker delivers them in, emission log lines out."""
+    out = new_work_dir(spark, "publish_live_emissions")
+    job = EnrichmentJob(spark, _lookups(spark, tables_dir), out, land_topic=True)
+    job.start(_messages(spark, tables_dir).drop("msg_id"), f"{out}/checkpoint", RUN_TO_END).awaitTermination()
+    columns = ("topic", "key", "value")
+    return _read_or_empty(spark, f"{out}/topic", columns, "topic string, key string, value string")
+
+
+def emission_topic_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines arriving on the emission topic appended to the ``;`` log; returns the log read back."""
+    out = new_work_dir(spark, "emission_topic_to_log")
+    lines = read_table_stream(spark, tables_dir, "emission_log_lines", max_files_per_trigger=FILES_PER_BATCH)
+    job = TopicLogJob(spark, out)
+    job.start(lines.select(lines["line"].alias("value")), f"{out}/checkpoint", RUN_TO_END).awaitTermination()
+    try:
+        return job.records()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_SCHEMA)
+
+
 def stream_co2_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running records and mean CO2 per passenger by operator over the position stream."""
     out = new_work_dir(spark, "stream_co2_by_airline")

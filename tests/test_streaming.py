@@ -8,11 +8,13 @@ from contrail.plans.common import airport_lookup, fuel_lookup
 from contrail.schemas import LOG_COLUMN_NAMES, MESSAGE_SCHEMA, RECORD_COLUMN_NAMES
 from contrail.settings import LOG_HEADER
 from contrail.sinks.emission_log import start_emission_log_stream
-from contrail.sources.emission_log import read_log_records
+from contrail.sources.emission_log import read_log_records, scan_emission_log
 from contrail.sources.messages import read_flight_stream
 from contrail.streaming.enrich import EnrichmentJob, Lookups, message_records, start_emission_stream
 from contrail.streaming.ingest import SnapshotIngestJob
+from contrail.streaming.jobs import publish_live_emissions
 from contrail.streaming.metrics import latest_rows, running_co2_by_airline, running_route_counts, start_update_stream
+from contrail.streaming.topic_log import TopicLogJob
 from contrail.sources.snapshots import explode_snapshots
 
 RUN_TO_END = {"availableNow": True}
@@ -170,3 +172,27 @@ def test_live_reader_feeds_the_enrichment_job(spark, small_tables, tmp_path):
     assert job.records().count() == message_records(landed, lookups).count() > 0
     ended = landed.where("value = 'EOF'").count()
     assert spark.read.parquet(f"{out}/end_markers").count() == ended > 0
+
+
+def test_topic_lines_become_the_log_and_survive_a_restart(spark, small_tables, tmp_path):
+    lines = spark.read.parquet(f"{small_tables}/emission_log_lines.parquet")
+    expected = sorted(map(str, scan_emission_log(lines).select(*LOG_COLUMN_NAMES).collect()))
+    values = lines.select("line").union(spark.createDataFrame([("EOF",), ("junk",)], "line string")).withColumnRenamed("line", "value")
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    for part in values.randomSplit([0.5, 0.5], seed=3):
+        part.coalesce(1).write.mode("append").parquet(topic)
+        stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).parquet(topic)
+        TopicLogJob(spark, out).start(stream, str(tmp_path / "checkpoint"), RUN_TO_END).awaitTermination()
+    assert sorted(map(str, TopicLogJob(spark, out).records().collect())) == expected
+    rejects = {r.value for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert "junk" in rejects and "EOF" not in rejects
+
+
+def test_published_lines_parse_to_the_stream_records(spark, small_tables):
+    published = publish_live_emissions(spark, small_tables)
+    lines = published.selectExpr("'f' as log_file", "1 as line_no", "value as line")
+    parsed = scan_emission_log(lines).select(*LOG_COLUMN_NAMES)
+    lookups = Lookups.load(airport_lookup(spark, small_tables), fuel_lookup(spark, small_tables))
+    records = message_records(spark.read.parquet(f"{small_tables}/feed_messages.parquet"), lookups)
+    assert parsed.count() == published.count() == records.count()
+    assert {(r.topic, r.key) for r in published.select("topic", "key").distinct().collect()} == {("logFlightData", "raw")}
