@@ -87,7 +87,7 @@ REPORT_SCHEMA = T.StructType([
 def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the mean-by-aircraft-type report as one headerless CSV file and read it back in line order."""
     out = new_work_dir(spark, "report") + f"/{REPORT_PREFIX}PerAircraft"
-    report = average_co2(log_records(spark, tables_dir), "aircraft_type")
+    report = average_co2(log_records(spark, tables_dir, "aircraft_type", "co2_per_pax"), "aircraft_type")
     write_report(report, out, report_order("aircraft_type"))
     return read_report(spark, out, REPORT_SCHEMA)
 
@@ -104,11 +104,13 @@ def run_emission_reports(spark: SparkSession, lines: DataFrame, out: str) -> Dat
     """
     lines_path, means_path = f"{out}/_lines", f"{out}/_means"
     classified = classify_lines(lines.select("log_file", "line_no", "line"))
-    classified.select("_kind", "log_file", "line_no", "line", *LOG_COLUMN_NAMES).write.partitionBy("_kind").parquet(lines_path)
-    parsed = spark.read.parquet(lines_path).filter(F.col("_kind") == "record").select(*LOG_COLUMN_NAMES)
+    kept = classified.select("_kind", "log_file", "line_no", "line", *LOG_COLUMN_NAMES)
+    lines_schema = ", ".join(f"{name} {kind}" for name, kind in kept.drop("_kind").dtypes)
+    kept.write.partitionBy("_kind").parquet(lines_path)
+    parsed = spark.read.schema(f"{lines_schema}, _kind string").parquet(lines_path).filter(F.col("_kind") == "record").select(*LOG_COLUMN_NAMES)
 
     all_mean_reports(parsed, MEAN_REPORTS).write.parquet(means_path)
-    means = spark.read.parquet(means_path)
+    means = spark.read.schema("report string, group_value string, records long, avg_co2_per_pax double").parquet(means_path)
 
     def mean_report(label: str, column: str):
         report = means.filter(F.col("report") == label).select(F.col("group_value").alias(column), "avg_co2_per_pax")

@@ -119,68 +119,70 @@ def band_summary(records: DataFrame) -> DataFrame:
 
 def co2_by_airline_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean CO2 per passenger by the operator's country of registration."""
-    return average_co2(log_records(spark, tables_dir), "airline_country")
+    return average_co2(log_records(spark, tables_dir, "airline_country", "co2_per_pax"), "airline_country")
 
 
 def co2_by_aircraft_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean CO2 per passenger by aircraft type."""
-    return average_co2(log_records(spark, tables_dir), "aircraft_type")
+    return average_co2(log_records(spark, tables_dir, "aircraft_type", "co2_per_pax"), "aircraft_type")
 
 
 def co2_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean CO2 per passenger by destination airport code."""
-    return average_co2(log_records(spark, tables_dir), "to_airport")
+    return average_co2(log_records(spark, tables_dir, "to_airport", "co2_per_pax"), "to_airport")
 
 
 def co2_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean CO2 per passenger by origin airport code."""
-    return average_co2(log_records(spark, tables_dir), "from_airport")
+    return average_co2(log_records(spark, tables_dir, "from_airport", "co2_per_pax"), "from_airport")
 
 
 def co2_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean CO2 per passenger by operator name; the operator code is not part of the key."""
-    return average_co2(log_records(spark, tables_dir), "operated_by")
+    return average_co2(log_records(spark, tables_dir, "operated_by", "co2_per_pax"), "operated_by")
 
 
 def co2_by_from_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean CO2 per passenger by the origin airport's country."""
-    return average_co2(log_records(spark, tables_dir), "from_country")
+    return average_co2(log_records(spark, tables_dir, "from_country", "co2_per_pax"), "from_country")
 
 
 def co2_by_to_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean CO2 per passenger by the destination airport's country."""
-    return average_co2(log_records(spark, tables_dir), "to_country")
+    return average_co2(log_records(spark, tables_dir, "to_country", "co2_per_pax"), "to_country")
 
 
 def co2_means_estimated_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven means over estimated records only, named by their grouping column."""
     by_column = tuple((column, column) for _, column in MEAN_REPORTS)
-    return all_mean_reports(log_records(spark, tables_dir), by_column, only_estimated=True)
+    columns = (column for _, column in MEAN_REPORTS)
+    records = log_records(spark, tables_dir, *columns, "co2_per_pax", "flight_seats")
+    return all_mean_reports(records, by_column, only_estimated=True)
 
 
 def co2_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record count and mean CO2 per passenger for every origin and destination pair in the log."""
-    return route_summary(log_records(spark, tables_dir))
+    return route_summary(log_records(spark, tables_dir, "from_airport", "to_airport", "co2_per_pax"))
 
 
 def co2_by_distance_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record count and mean CO2 per passenger for the local, medium and large bands of the log."""
-    return band_summary(log_records(spark, tables_dir))
+    return band_summary(log_records(spark, tables_dir, "distance_km", "co2_per_pax"))
 
 
 def flights_local(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged flight up to 700 km, cheapest CO2 per passenger first."""
-    return band_listing(log_records(spark, tables_dir), "local")
+    return band_listing(log_records(spark, tables_dir, *LISTING_COLUMNS), "local")
 
 
 def flights_medium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged flight over 700 and up to 3000 km, cheapest CO2 per passenger first."""
-    return band_listing(log_records(spark, tables_dir), "medium")
+    return band_listing(log_records(spark, tables_dir, *LISTING_COLUMNS), "medium")
 
 
 def flights_large(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged flight over 3000 km, cheapest CO2 per passenger first."""
-    return band_listing(log_records(spark, tables_dir), "large")
+    return band_listing(log_records(spark, tables_dir, *LISTING_COLUMNS), "large")
 
 
 def co2_by_aircraft_type_from_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

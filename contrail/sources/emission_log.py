@@ -122,6 +122,11 @@ def scan_emission_log(lines: DataFrame) -> DataFrame:
     return rows_of_kind(classified, "record", ("log_file", "line_no") + LOG_COLUMN_NAMES)
 
 
+def log_line_records(lines: DataFrame, columns: tuple[str, ...] = LOG_COLUMN_NAMES) -> DataFrame:
+    """Only the given columns of the parseable lines; the others are checked but not built."""
+    return rows_of_kind(classify_lines(lines.select("line")), "record", columns)
+
+
 def emission_log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank, a header, nor a parseable record, copied unchanged."""
     classified = classify_lines(lines.select("log_file", "line_no", "line"))

@@ -9,6 +9,7 @@ from contrail.plans.reports import (
     average_co2,
     band_listing,
     band_summary,
+    co2_by_airline,
     distance_band,
 )
 from contrail.schemas import LOG_SCHEMA
@@ -103,3 +104,10 @@ def test_report_text_survives_the_file(spark, tmp_path):
     report = spark.createDataFrame([(n, 1.0) for n in names], REPORT_SCHEMA)
     write_report(report, str(tmp_path / "report"), [F.col("aircraft_type")])
     assert [r.aircraft_type for r in read_report(spark, str(tmp_path / "report"), REPORT_SCHEMA).collect()] == sorted(names)
+
+
+def test_reports_read_and_build_only_their_columns(spark, small_tables, capsys):
+    co2_by_airline(spark, small_tables).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<line:string>" in plan
+    assert "Output [2]: [operated_by" in plan and "AS airline_country" not in plan
