@@ -20,7 +20,7 @@ from contrail.plans.reports import (
     MEAN_REPORTS,
     all_mean_reports,
     average_co2,
-    band_listing,
+    band_records,
     listing_order,
     report_order,
 )
@@ -117,7 +117,7 @@ def run_emission_reports(spark: SparkSession, lines: DataFrame, out: str) -> Dat
         return lambda: write_report(report, f"{out}/{REPORT_PREFIX}{label}", report_order(column))
 
     def listing(label: str, band: str):
-        rows = band_listing(parsed, band)
+        rows = band_records(parsed, band)
         return lambda: write_report(rows, f"{out}/{REPORT_PREFIX}{label}", listing_order(), single_file=False)
 
     write_reports_concurrently(

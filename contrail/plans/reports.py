@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.plans.common import emission_records, log_records
 from contrail.settings import LOCAL_BAND_MAX_KM, MEDIUM_BAND_MAX_KM
+from contrail.sinks.reports import spread_order
 
 # The seven mean reports: report file name and grouping column.
 MEAN_REPORTS = (
@@ -90,13 +91,14 @@ def listing_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ("co2_per_pax",) + tuple(c for c in LISTING_COLUMNS if c != "co2_per_pax")]
 
 
+def band_records(records: DataFrame, band: str) -> DataFrame:
+    """The listing columns of every record of one distance band, unordered."""
+    return records.filter(distance_band(F.col("distance_km")) == F.lit(band)).select(*LISTING_COLUMNS)
+
+
 def band_listing(records: DataFrame, band: str) -> DataFrame:
     """Every record of one distance band, no limit and no de-duplication, in listing order."""
-    return (
-        records.filter(distance_band(F.col("distance_km")) == F.lit(band))
-        .select(*LISTING_COLUMNS)
-        .orderBy(*listing_order())
-    )
+    return spread_order(band_records(records, band), listing_order())
 
 
 def route_summary(records: DataFrame) -> DataFrame:

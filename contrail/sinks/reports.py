@@ -22,6 +22,11 @@ REPORT_CSV_OPTIONS = {
 }
 
 
+def spread_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort rows so that equal ones, of which a listing can have very many, may fall into several ranges."""
+    return rows.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
+
+
 def write_report(df: DataFrame, path: str, order: Sequence[Column], single_file: bool = True) -> None:
     """Write ``df`` sorted by ``order`` as headerless comma CSV at ``path``; fails if ``path`` exists.
 
@@ -34,7 +39,7 @@ def write_report(df: DataFrame, path: str, order: Sequence[Column], single_file:
     if single_file:
         ordered = df.repartition(1).sortWithinPartitions(*order)
     else:
-        ordered = df.orderBy(*order)
+        ordered = spread_order(df, order)
     ordered.write.mode("errorifexists").options(**REPORT_CSV_OPTIONS).csv(path)
 
 

@@ -32,8 +32,7 @@ def read_table_stream(
     reader = spark.readStream.schema(schema or batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = batch.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    if single_file:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(location).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
