@@ -131,7 +131,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id"
             F.col(vector_col).cast("array<double>").alias("vector"),
         )
         .dropDuplicates(["id"])
-    )
+    )
     lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     dimensions, rows = lengths or (1, 0)
     usable = usable.where(F.size("vector") == dimensions)

@@ -90,7 +90,7 @@ def text_statistics(block: Block) -> np.ndarray:
             repeated(1), repeated(3), share(distinct, counts), share(most, counts), share(pairs, counts - 1),
             share(line_counts - distinct_lines, line_counts),
         ]
-    )
+    )
 
 
 class Forest(NamedTuple):

@@ -138,7 +138,7 @@ def _routed(marked: DataFrame, passages: Passages) -> DataFrame:
                     ids[rows + block.first_row].tolist(), (heads - units.first[rows]).tolist(),
                     anchors.view(np.int64).tolist(), units.starts[heads].tolist(),
                     units.ends[heads + counts + passages.window - 2].tolist(), strict=True,
-                ):
+                ):
                     key, at = (anchor, data[start:end]), (doc, place)
                     if best.setdefault(key, at) > at:
                         best[key] = at
@@ -294,4 +294,4 @@ def _outcome(units: Units, removed: np.ndarray) -> list[pa.Array]:
     return [
         pa.array(np.diff(units.first)), pa.array(counts, pa.int64()),
         pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()),
-    ]
+    ]
