@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,10 @@ TOXIC_FROM = 0.3
 GRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 18
 DIMENSIONS = 8
+#: Words whose n-grams are hashed at once.
+PART_WORDS = 1 << 15
+#: Bytes of text scored at once (or one longer text).
+SCORED_BYTES = 1 << 22
 #: Words averaged for one decision; a document is as toxic as its most toxic window.  One word
 #: at a time finds a single misspelled insult in a long harmless text.
 WINDOW_WORDS = 1
@@ -44,8 +49,12 @@ class Vocabulary(NamedTuple):
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """The mean of each word's bucket values."""
-        sums = np.add.reduceat(values[self.buckets], self.first[:-1], axis=0)
-        return sums / np.diff(self.first).reshape(-1, *[1] * (values.ndim - 1))
+        found = [np.zeros(0)]
+        for start in range(0, len(self.first) - 1, PART_WORDS):
+            first = self.first[start : start + PART_WORDS + 1]
+            part = values[self.buckets[first[0] : first[-1]]]
+            found.append(np.add.reduceat(part, first[:-1] - first[0]) / np.diff(first))
+        return np.concatenate(found)
 
 
 def subword_buckets(words: list[str]) -> Vocabulary:
@@ -53,13 +62,24 @@ def subword_buckets(words: list[str]) -> Vocabulary:
 
     A word too short for the smallest n-gram counts as one.
     """
+    return _vocabulary([words])
+
+
+def _vocabulary(parts: Iterable[list[str]]) -> Vocabulary:
+    found = [(np.zeros(0, np.int32), np.zeros(0, np.int64)), *(_bucket_part(part) for part in parts if part)]
+    buckets, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+    return Vocabulary(buckets, np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))))
+
+
+def _bucket_part(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words in order, and how many each word has."""
     cleaned = [f"<{w.lower().strip(_EDGES)}>" for w in words]
     letters = np.frombuffer("".join(cleaned).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     sizes = np.array([len(w) for w in cleaned], np.int64)
-    ends = np.cumsum(sizes)
-    left = np.repeat(ends, sizes) - np.arange(len(letters))  # letters from here to the end of the word
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))  # letters from here to the end of the word
     word = np.repeat(np.arange(len(words)), sizes)
-    owners, hashes = [], []
+    tiny = np.flatnonzero(sizes == 2)
+    owners, hashes = [tiny], [np.zeros(len(tiny), np.uint64)]
     running = np.zeros(len(letters), np.uint64)
     for size in range(1, max(GRAM_SIZES) + 1):
         fits = np.flatnonzero(left >= size)
@@ -67,14 +87,9 @@ def subword_buckets(words: list[str]) -> Vocabulary:
         if size in GRAM_SIZES:
             owners.append(word[fits])
             hashes.append(running[fits] + np.uint64(size))
-        elif size == 2:
-            tiny = np.flatnonzero(sizes == 2)
-            owners.append(tiny)
-            hashes.append(np.zeros(len(tiny), np.uint64))
     owners, hashes = np.concatenate(owners), np.concatenate(hashes)
-    order = np.argsort(owners, kind="stable")
-    buckets = (mix(hashes[order]) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
-    return Vocabulary(buckets, np.searchsorted(owners[order], np.arange(len(words) + 1)))
+    buckets = mix(hashes[np.argsort(owners, kind="stable")]) >> np.uint64(64 - BUCKETS.bit_length() + 1)
+    return buckets.astype(np.int32), np.bincount(owners, minlength=len(words))
 
 
 class TokenisedTexts(NamedTuple):
@@ -87,45 +102,42 @@ class TokenisedTexts(NamedTuple):
 
 def tokenise(texts: pa.Array) -> TokenisedTexts:
     """Number the distinct words of a column of texts."""
-    numbers: dict[int, int] = {}
-    spelled: list[str] = []
-    words, counts = [], [np.zeros(1, np.int64)]
+    words, counts, spelled = [], [np.zeros(1, np.int64)], []
+    known, first_places, base = [], [], 0
     for block in text_blocks(texts):
         found = plain_words(block)
-        distinct, sample, place = np.unique(found.hashes, return_index=True, return_inverse=True)
-        ids = np.empty(len(distinct), np.int64)
-        data = block.data.tobytes()
-        for i, (key, at) in enumerate(zip(distinct.tolist(), sample.tolist(), strict=True)):
-            number = numbers.setdefault(key, len(spelled))
-            if number == len(spelled):
-                spelled.append(data[found.starts[at] : found.ends[at]].decode("utf-8", "replace"))
-            ids[i] = number
-        words.append(ids[place])
+        distinct, sample = np.unique(found.hashes, return_index=True)
+        known.append(distinct)
+        first_places.append(np.stack([found.starts[sample], found.ends[sample]]) + base)
+        words.append(found.hashes)
         counts.append(np.diff(found.first))
-    return TokenisedTexts(
-        subword_buckets(spelled) if spelled else Vocabulary(np.zeros(0, np.int64), np.zeros(1, np.int64)),
-        np.concatenate(words) if words else np.zeros(0, np.int64),
-        np.cumsum(np.concatenate(counts)),
-    )
-
-
-def _top_windows(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best mean of WINDOW_WORDS consecutive word values in each text, and where that window starts.
-
-    Windows are cut at the ends of a text, so a short text has a window of all its words; an
-    empty one has -inf.
+        spelled.append(block.data)
+        base += len(block.data)
+    if not words:
+        return TokenisedTexts(subword_buckets([]), np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64))
+    distinct, sample = np.unique(np.concatenate(known), return_index=True)
+    starts, ends = np.concatenate(first_places, axis=1)[:, sample]
+    data = b"".join(spelled)
+    numbers = np.concatenate([np.searchsorted(distinct, hashes).astype(np.int32) for hashes in words])
+    del words, known, first_places, spelled, distinct, sample
+    spell = lambda i: [data[a:b].decode("utf-8", "replace") for a, b in zip(starts[i : i + PART_WORDS], ends[i : i + PART_WORDS], strict=True)]
+    vocabulary = _vocabulary(spell(i) for i in range(0, len(starts), PART_WORDS))
+    return TokenisedTexts(vocabulary, numbers, np.cumsum(np.concatenate(counts)))
+
+
+def _top_windows(values: np.ndarray, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best mean value of WINDOW_WORDS consecutive words in each text, and where that window starts.
+
+    A shorter text is one window; an empty one has -inf.
     """
-    n = len(values)
-    running = np.concatenate(([0.0], np.cumsum(values, dtype=np.float64)))
-    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    start = np.arange(n)
-    end = np.minimum(start + WINDOW_WORDS, first[rows + 1])
-    start = np.maximum(np.minimum(start, end - WINDOW_WORDS), first[rows])
-    means = (running[end] - running[start]) / np.maximum(end - start, 1)
     best, where = np.full(len(first) - 1, -np.inf), np.zeros(len(first) - 1, np.int64)
-    np.maximum.at(best, rows, means)
-    top = np.flatnonzero(means == best[rows])[::-1]
-    where[rows[top]] = start[top]
+    for text, (start, end) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
+        if end > start:
+            own = values[words[start:end]]
+            size = min(WINDOW_WORDS, len(own))
+            means = own if size == 1 else np.convolve(own, np.full(size, 1 / size), "valid")
+            top = int(means.argmax())
+            best[text], where[text] = means[top], start + top
     return best, where
 
 
@@ -139,10 +151,8 @@ class ToxicityModel(NamedTuple):
 
     def window_scores(self, texts: TokenisedTexts) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of the most toxic window of each text, and its start."""
-        if not len(texts.words):
-            return _top_windows(np.zeros(0), texts.first)
         odds = self.vectors @ (self.softmax[1] - self.softmax[0]) + UNKNOWN_ODDS
-        return _top_windows(texts.vocabulary.means(odds)[texts.words], texts.first)
+        return _top_windows(texts.vocabulary.means(odds), texts.words, texts.first)
 
     def scores(self, texts: TokenisedTexts) -> np.ndarray:
         best, _ = self.window_scores(texts)
@@ -151,11 +161,11 @@ class ToxicityModel(NamedTuple):
 
 def _telling_words(texts: TokenisedTexts, labels: np.ndarray) -> np.ndarray:
     """How far each word's share of toxic documents is above chance, in standard deviations."""
-    rows = np.repeat(np.arange(len(labels)), np.diff(texts.first))
-    n_words = len(texts.vocabulary.first) - 1
-    pairs = np.unique(rows * n_words + texts.words)
-    toxic = np.bincount(pairs % n_words, labels[pairs // n_words], n_words)
-    seen = np.bincount(pairs % n_words, minlength=n_words)
+    toxic, seen = np.zeros((2, len(texts.vocabulary.first) - 1))
+    for label, first, last in zip(labels, texts.first[:-1], texts.first[1:], strict=True):
+        words = np.unique(texts.words[first:last])
+        seen[words] += 1
+        toxic[words] += label
     share = labels.mean()
     return (toxic - share * seen) / np.sqrt(share * (1 - share) * seen + 1)
 
@@ -175,7 +185,7 @@ def train_embeddings(texts: TokenisedTexts, labels: np.ndarray, rounds: int = 3,
     known = np.flatnonzero(np.diff(texts.first) > 0)
     if len(np.unique(labels[known])) < 2:
         return ToxicityModel(vectors, softmax, 0.0, offset)
-    _, where = _top_windows(_telling_words(texts, labels)[texts.words], texts.first)
+    _, where = _top_windows(_telling_words(texts, labels), texts.words, texts.first)
     vocabulary = texts.vocabulary
     harmless = known[labels[known] == 0]
     speed_v, speed_s = np.zeros_like(vectors), np.zeros_like(softmax)
@@ -237,8 +247,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label_col: str = "t
     sample = labelled_sample(docs.select("doc_id", text_col), labels, label_col, TRAINING_DOCS)
     sized = sample.withColumn("_size", F.octet_length(text_col)).where("_size > 0")
     rows = sample_rows(sized, ["label"], "_size", TRAINING_BYTES).select("label", text_col).toArrow()
-    texts = tokenise(rows.column(1).cast(pa.large_string()).combine_chunks())
-    return train_embeddings(texts, rows.column(0).to_numpy().astype(float))
+    known = rows.column(0).to_numpy().astype(float)
+    texts = tokenise(rows.column(1).combine_chunks())
+    del rows  # the texts are no longer needed while the model learns
+    return train_embeddings(texts, known)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -249,7 +261,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = T.StructType([T.StructField("score", T.DoubleType())])
-    return with_columns_of(docs, text_col, added, lambda texts: [pa.array(shared.value.scores(tokenise(texts)))])
+
+    def score(texts: pa.Array) -> list[pa.Array]:
+        parts = [texts.slice(part.first_row, part.rows) for part in text_blocks(texts, SCORED_BYTES)]
+        return [pa.array(np.concatenate([[], *(shared.value.scores(tokenise(part)) for part in parts)]))]
+
+    return with_columns_of(docs, text_col, added, score)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,10 +38,10 @@ def test_held_out_documents_and_misspellings(labelled, documents, prose):
 def test_windows_match_a_plain_scan(window, monkeypatch):
     monkeypatch.setattr(toxicity, "WINDOW_WORDS", window)
     values, first = np.array([1.0, -2, 5, 5, 0, 3]), np.array([0, 4, 4, 5, 6])
-    best, where = toxicity._top_windows(values, first)
+    best, where = toxicity._top_windows(values, np.arange(6), first)
     for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
         own = [values[s : min(s + window, b)].mean() for s in range(a, max(b - window, a) + 1)] if b > a else [-np.inf]
-        assert best[i] == max(own) and (b == a or where[i] == a + own.index(max(own)))
+        assert np.isclose(best[i], max(own)) and (b == a or where[i] == a + own.index(max(own)))
 
 
 def test_words_share_grams():
