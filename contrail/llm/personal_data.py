@@ -189,7 +189,7 @@ def _worded(m: re.Match[str]) -> str:
 # Applied one after another; the second item is a cheap sign that the first can match at all.
 _STEPS: tuple[tuple[re.Pattern[str], re.Pattern[str] | None, Callable[[re.Match[str]], str]], ...] = (
     (_LETTERS, None, _letter),
-    (_SPELLED, re.compile(rf"\b{_NAME}[ ,-]+{_NAME}\b", re.IGNORECASE), _spelled),
+    (_SPELLED, re.compile(rf"\b{_NAME}(?:[ ,-]+{_DOT_NAME})?[ ,-]+{_NAME}\b", re.IGNORECASE), _spelled),
     (_DIGIT_LETTERS, None, lambda m: "".join("0" if c in "Oo" else "1" for c in m[0])),
     (_BRACKETED, re.compile(r"[\[({<]\s*(?:at|@|arroba|arobase|dot|\.|punkt|punto|point)\s*[\])}>]", re.IGNORECASE), _signs),
     (_WORDED, re.compile(rf" {_DOT_NAME} (?:{_TOP_LABELS})\b", re.IGNORECASE), _worded),

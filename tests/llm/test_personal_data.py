@@ -60,6 +60,7 @@ def test_disguised_identifiers_map_back_to_the_source():
         ("email", "jane.roe@example.com"),
         ("email", "ja\u200bne@exam\u00adple.com"),
         ("ip", "one nine two dot one six eight dot zero dot one"),
+        ("ip", "eight dot eight dot eight dot eight"),
         ("card", "4111\u20131111\u20131111\u20131111"),
         ("card", "four one one one one one one one one one one one one one one one"),
         ("card", "\u0664\u0661" + "\u0661" * 14),
