@@ -156,6 +156,9 @@ _SPELLED = re.compile(
     rf"\b(?:(?:plus)[ -]+)?{_NAME}(?:(?:[ ,-]+{_DOT_NAME})?[ ,-]+{_NAME}){{2,}}\b", re.IGNORECASE
 )
 _SPELLED_PART = re.compile(r"[^ ,-]+")
+# Four numbers, in digits or spelled, with a spelled dot between some of them.
+_NUMBER = rf"(?:[0-9]{{1,3}}|{_NAME}(?:[ ,-]+{_NAME}){{0,2}})"
+_DOTTED = re.compile(rf"\b{_NUMBER}(?:(?:\.|[ ,-]+{_DOT_NAME}[ ,-]+){_NUMBER}){{3}}\b", re.IGNORECASE)
 # A letter O, I or l inside a number.
 _DIGIT_LETTERS = re.compile(r"(?<=[0-9])[OoIl]+(?=[0-9])")
 
@@ -165,14 +168,47 @@ def _spelled(m: re.Match[str]) -> str:
     return "".join("+" if x == "plus" else DIGIT_NAMES.get(x, ".") for x in names)
 
 
-#: Last labels of domains for which bare words "at" and "dot" are read as an address.
-_TOP_LABELS = "com|org|net|edu|gov|info|biz|io|co|us|uk|de|fr|es|it|eu|ch|at"
+def _dotted(m: re.Match[str]) -> str:
+    parts = re.split(rf"\.|[ ,-]+{_DOT_NAME}[ ,-]+", m[0], flags=re.IGNORECASE)
+    return ".".join("".join(DIGIT_NAMES.get(x.lower(), x) for x in _SPELLED_PART.findall(part)) for part in parts)
+
+
+#: Last labels of domains for which bare words "at" and "dot" are read as an address: common generic
+#: ones and those of countries.
+_TOP_LABELS = "|".join(
+    """
+    com org net edu gov mil int info biz mobi coop aero asia arpa xyz app dev ngo ong cat eus gal
+    berlin hamburg koeln wien nyc
+    ac ae af ag ai al ao aq ar at au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bw bz
+    ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm dz ec ee eg er es eu
+    fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu
+    ie il io iq ir it je jm jo jp ke kg kh ki km kn kp kr kw ky kz lb lc li lk lr ls lt lu lv ly
+    mc md mg mh mk ml mm mn mo mp mq mr ms mt mv mw mx mz nc nf ng ni nl np nr nu nz om
+    pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sb sc sd sg sh sk sl sm sn sr ss st
+    su sv sx sy sz tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu
+    wf ws ye yt za zm zw
+    """.split()
+)
+#: Last labels that are everyday words too; they count only where the phrase ends with them.
+_WORD_LABELS = "|".join(
+    """
+    ad am as be by do et id im in is la ma me mu my na ne no sa se si so to
+    agency bank blog cloud club digital email group jobs life live london museum name news online page
+    paris pro shop site software space store tech tel today top travel website wiki work world
+    """.split()
+)
 _AT = r"\s*(?:[\[({<]\s*(?:at|@|arroba|arobase)\s*[\])}>])\s*"
 _DOT = r"\s*(?:[\[({<]\s*(?:dot|\.|punkt|punto|point)\s*[\])}>])\s*"
 _BRACKETED = re.compile(rf"(?<=[\w%+-]){_AT}(?=\w)|(?<=[\w%+-]){_DOT}(?=\w)", re.IGNORECASE)
+_LAST_LABEL = (
+    rf"(?: {_DOT_NAME} (?:{_TOP_LABELS})\b"
+    rf"| (?:dot|punkt|punto) (?:{_WORD_LABELS})(?=[\"')\]}}>]*(?:[.,;:!?\n]|\s*\Z)))"
+)
 _WORDED = re.compile(
-    rf"\b[\w.%+-]{{1,64}}(?: {_DOT_NAME} [\w%+-]{{1,64}}){{0,3}}(?: (?:at|arroba|arobase) |@)[\w-]{{1,64}}"
-    rf"(?:(?: {_DOT_NAME} |\.)[\w-]{{1,64}}){{0,3}} {_DOT_NAME} (?:{_TOP_LABELS})\b",
+    rf"\b[\w.%+-]{{1,64}}(?: {_DOT_NAME} [\w%+-]{{1,64}}){{0,3}}(?: (?:at|arroba|arobase) |@)"
+    # "At this point it ..." is no address.
+    rf"(?!(?:a|any|each|every|no|one|some|that|the|this|what|which) point (?:at|it|us)\b)[\w-]{{1,64}}"
+    rf"(?:(?: {_DOT_NAME} |\.)[\w-]{{1,64}}){{0,3}}{_LAST_LABEL}",
     re.IGNORECASE,
 )
 _WORD_SIGNS = re.compile(rf" ({_DOT_NAME}|at|arroba|arobase) ", re.IGNORECASE)
@@ -190,9 +226,10 @@ def _worded(m: re.Match[str]) -> str:
 _STEPS: tuple[tuple[re.Pattern[str], re.Pattern[str] | None, Callable[[re.Match[str]], str]], ...] = (
     (_LETTERS, None, _letter),
     (_SPELLED, re.compile(rf"\b{_NAME}(?:[ ,-]+{_DOT_NAME})?[ ,-]+{_NAME}\b", re.IGNORECASE), _spelled),
+    (_DOTTED, re.compile(rf"[ ,-]{_DOT_NAME}[ ,-]+(?:[0-9]|{_NAME}\b)", re.IGNORECASE), _dotted),
     (_DIGIT_LETTERS, None, lambda m: "".join("0" if c in "Oo" else "1" for c in m[0])),
     (_BRACKETED, re.compile(r"[\[({<]\s*(?:at|@|arroba|arobase|dot|\.|punkt|punto|point)\s*[\])}>]", re.IGNORECASE), _signs),
-    (_WORDED, re.compile(rf" {_DOT_NAME} (?:{_TOP_LABELS})\b", re.IGNORECASE), _worded),
+    (_WORDED, re.compile(_LAST_LABEL, re.IGNORECASE), _worded),
 )
 
 
@@ -200,7 +237,7 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain identifiers of a text, and all of them with disguised ones added.
 
     The text runs through a chain of offset-preserving replacements (look-alike
-    characters, spelled digits, letters inside numbers, spelled or bracketed "at" and
+    characters, spelled digits and dots, letters inside numbers, spelled or bracketed "at" and
     "dot"); what the plain patterns find in the outcome is mapped back to the
     source.  A find that lies within a plain one of its kind adds nothing.
     """

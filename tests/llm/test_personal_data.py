@@ -61,6 +61,11 @@ def test_disguised_identifiers_map_back_to_the_source():
         ("email", "ja\u200bne@exam\u00adple.com"),
         ("ip", "one nine two dot one six eight dot zero dot one"),
         ("ip", "eight dot eight dot eight dot eight"),
+        ("ip", "192 dot 168 dot 1 dot 1"),
+        ("ip", "192.168 dot one dot 1"),
+        ("email", "jan at example dot nl"),
+        ("email", "jan at example dot com dot br"),
+        ("email", "raj at example dot in"),
         ("card", "4111\u20131111\u20131111\u20131111"),
         ("card", "four one one one one one one one one one one one one one one one"),
         ("card", "\u0664\u0661" + "\u0661" * 14),
@@ -76,6 +81,8 @@ def test_plain_prose_has_no_finds():
         "See it at example.com or at home (at last) and on page 12.",
         "One two three, one two three, waltz. Point de vue 2019–2020.",
         "Sept huit neuf. Das war null Punkt eins.",
+        "We knew at that point it was over. Look at the dot in the middle, at the dot so small.",
+        "He scored 3 point 5, then 4 dot 6 dot 1.",
     ]:
         assert found(text) == []
 
@@ -83,7 +90,8 @@ def test_plain_prose_has_no_finds():
 def test_long_runs_take_linear_time():
     start = time.process_time()
     for text in ["a" * 300_000, "1" * 300_000, "1." * 150_000, "+1" * 150_000, "a@" * 150_000, " at a" * 60_000,
-                 "one " * 80_000, "+1" + " " * 300_000, "(" * 300_000, "a dot " * 50_000, "<  " * 100_000]:
+                 "one " * 80_000, "+1" + " " * 300_000, "(" * 300_000, "a dot " * 50_000, "<  " * 100_000,
+                 "1 dot " * 50_000, "one dot one " * 30_000, "1 dot 1" + " " * 300_000]:
         find_spans(text)
     assert time.process_time() - start < 60
 
