@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Steps in which a sample grows to twice its rows.
+STEPS_PER_DOUBLING = 8
+
 
 def is_held_out(folds: int, fold: int, id_col: str = "doc_id") -> Column:
     """Whether a document belongs to the held-out fold, by the CRC-32 of its id's text; false without an id."""
@@ -13,15 +16,18 @@ def is_held_out(folds: int, fold: int, id_col: str = "doc_id") -> Column:
 
 
 def sample_rows(rows: DataFrame, key_cols: list[str], size_col: str, limit: int, id_col: str = "doc_id") -> DataFrame:
-    """Keep about ``limit`` of ``size_col`` for every value of the key columns, whole rows at a time.
+    """Keep ``limit`` of ``size_col`` or a little more for every value of the key columns, whole rows at a time.
 
-    Rows are picked by a hash of their id, so the same rows are picked every time; a
-    key with less than ``limit`` keeps all its rows.
+    Rows are taken in the order of a hash of their id, so the same rows are picked every
+    time.  They are taken in steps, each adding about a tenth to the rows before, until the
+    limit is reached; a key with less than ``limit`` keeps all its rows.
     """
-    totals = rows.groupBy(*key_cols).agg(F.sum(size_col).alias("_total"))
-    share = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / float(1 << 20)
-    picked = rows.join(F.broadcast(totals), key_cols).where(share * F.col("_total") <= limit)
-    return picked.drop("_total")
+    share = F.xxhash64(id_col).cast("double") / float(1 << 64) + 0.5
+    stepped = rows.withColumn("_step", F.floor(F.log2(F.greatest(share, F.lit(2.0**-60))) * STEPS_PER_DOUBLING))
+    sizes = stepped.groupBy(*key_cols, "_step").agg(F.sum(size_col).alias("_size_of_step"))
+    up_to = F.sum("_size_of_step").over(Window.partitionBy(*key_cols).orderBy("_step"))
+    taken = sizes.withColumn("_before", up_to - F.col("_size_of_step")).where(F.col("_before") < limit)
+    return stepped.join(F.broadcast(taken.select(*key_cols, "_step")), [*key_cols, "_step"], "left_semi").drop("_step")
 
 
 def labelled_sample(
