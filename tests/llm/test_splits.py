@@ -18,3 +18,10 @@ def test_learns_languages_of_a_few_long_texts(spark):
     rows = [(i, f"l{i % 20:02}", f"text {i} " * 100) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     assert train_language_model(docs, training_bytes=200).languages == [f"l{i:02}" for i in range(20)]
+
+
+def test_limit_holds_for_a_sample_of_a_sample(spark):
+    rows = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("key"), F.lit(1).alias("one"), F.lit(10).alias("size"))
+    sample = sample_rows(rows, ["key"], "one", 2000)
+    assert 2000 <= sample.count() <= 2400
+    assert 500 <= sample_rows(sample, ["key"], "size", 5000).count() <= 600
