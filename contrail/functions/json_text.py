@@ -14,14 +14,35 @@ _TOKENS = re.compile(r'"(?:[^"\\]++|\\.)*+"|[{}]', re.DOTALL)
 _BETWEEN = re.compile(r"[\s,]*+")
 
 
-def is_single_value(value: Column) -> Column:
-    """True when nothing follows the one JSON value in the text (NULL or false otherwise)."""
-    return F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+# What from_json takes beyond the JSON standard.
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_END = "end of text"
+# Numbers outside strings, each with all that stands between it and the one before.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def parse_object(value: Column, fields: str = "") -> Column:
+    """The ``fields`` (names and types as in SQL) of a text that is one complete JSON object, else NULL.
+
+    The reader stops at the end of the first value it finds.  So the text is read as an array element
+    followed by a mark: both are there only if the text is exactly one value.  A field of another
+    type is NULL.  Everything is read in one pass.
+    """
+    element = ", ".join(filter(None, (fields, f"`{_END}`: boolean")))
+    marked = F.concat(F.lit("["), value, F.lit(f', {{"{_END}": true}}]'))
+    elements = F.from_json(marked, f"array<struct<{element}>>", _STRICT)
+    whole = lambda e: (F.size(e) == 2) & F.get(e, F.lit(1))[_END]
+    return F.get(F.transform(F.array(elements), lambda e: F.when(whole(e), F.get(e, F.lit(0)))), F.lit(0))
 
 
 def is_json_object(value: Column) -> Column:
     """True when the text is one complete JSON object and nothing else (never NULL)."""
-    return F.coalesce(F.json_object_keys(value).isNotNull() & is_single_value(value), F.lit(False))
+    return parse_object(value).isNotNull()
+
+
+def numbers_as_text(value: Column) -> Column:
+    """JSON text with every number in quotes, which keeps its digits as they are."""
+    return F.regexp_replace(value, _NUMBER, '$1"$2"')
 
 
 class JoinedObjects(NamedTuple):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators.enrich import estimate_emissions
+from contrail.schemas import LOG_COLUMN_NAMES
 from contrail.sources.emission_log import log_line_records
 from contrail.sources.lookups import airports_scan, fuel_scan
 from contrail.sources.tables import read_table
@@ -33,5 +34,5 @@ def emission_records(spark: SparkSession, tables_dir: str, keep: tuple[str, ...]
 
 
 def log_records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """The given columns of the parsed records of the landed emission log lines."""
-    return log_line_records(read_table(spark, tables_dir, "emission_log_lines"), columns)
+    """The given columns of the parsed records of the landed emission log lines; all sixteen if none is named."""
+    return log_line_records(read_table(spark, tables_dir, "emission_log_lines"), columns or LOG_COLUMN_NAMES)

@@ -25,18 +25,14 @@ WIRE_FIELDS = (
     ("Long", "longitude", T.DoubleType()),
 )
 
-WIRE_SCHEMA = T.StructType(
-    [T.StructField(wire, dtype, True) for wire, _, dtype in WIRE_FIELDS]
-    + [T.StructField("_corrupt_record", T.StringType(), True)]
+# What a landed position keeps besides: the aircraft's address and model, and where and when it was.
+POSITION_FIELDS = WIRE_FIELDS + (
+    ("Icao", "icao_hex", T.StringType()),
+    ("Mdl", "aircraft_model", T.StringType()),
+    ("Gnd", "on_ground", T.BooleanType()),
+    ("PosTime", "position_ms", T.LongType()),
 )
 
-# A snapshot document: only the top-level aircraft list is read; each element
-# stays raw JSON text so unknown fields survive.
-SNAPSHOT_BODY_SCHEMA = T.StructType([
-    T.StructField("acList", T.ArrayType(T.StringType(), True), True),
-    T.StructField("_corrupt_record", T.StringType(), True),
-])
-
 # The route and aircraft fields that make an emission record.
 ROUTE_FIELDS = (
     "from_raw", "to_raw", "aircraft_type", "call_sign", "aircraft_manufacturer",

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.json_text import is_single_value, split_joined_objects
-from contrail.schemas import SNAPSHOT_BODY_SCHEMA
+from contrail.functions.json_text import parse_object, split_joined_objects
 
-def _parsed(body_col: str) -> Column:
-    """The document, or NULL if the body has more than one JSON value."""
-    return F.when(is_single_value(F.col(body_col)), F.from_json(body_col, SNAPSHOT_BODY_SCHEMA))
+# How a string starts that the reader may return like an object.
+_BRACE_TEXTS = ('"{', '"\\u007')
 
 
-def _record(element: Column) -> Column:
-    """An element as JSON text; the reader gives a JSON null as NULL and a text without its quotes."""
-    is_json = element.startswith("{") | element.startswith("[") | is_single_value(element)
-    quoted = F.regexp_extract(F.to_json(F.struct(element.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
-    return F.when(element.isNull(), "null").when(F.coalesce(is_json, F.lit(False)), element).otherwise(quoted)
+def _with_elements(snapshots: DataFrame, id_col: str, body_col: str) -> DataFrame:
+    """The top-level ``acList`` of each body as ``elements``, JSON texts; NULL without a readable list.
+
+    The reader gives objects as their text, but strings without quotes.  So a list with other elements
+    than objects is read again, with the types of its elements.
+    """
+    body = F.col(body_col)
+    read = snapshots.select(id_col, body.alias("_body"), parse_object(body, "acList: array<string>")["acList"].alias("_texts"))
+    odd = F.exists("_texts", lambda e: F.coalesce(~e.startswith("{"), F.lit(True)))
+    for start in _BRACE_TEXTS:
+        odd = odd | F.col("_body").contains(start)
+    typed = F.transform(parse_object(F.col("_body"), "acList: array<variant>")["acList"], lambda e: F.coalesce(F.to_json(e), F.lit("null")))
+    return read.select(id_col, F.coalesce(F.when(odd, typed), "_texts").alias("elements"))
 
 
 def split_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col: str = "body") -> DataFrame:
@@ -27,16 +33,9 @@ def split_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_col:
     Columns: ``id_col``, seq, record and ``readable`` (the body parses and has a
     top-level ``acList``).
     """
-    docs = snapshots.select(id_col, _parsed(body_col).alias("doc"))
-    docs = docs.withColumn("readable", F.col("doc._corrupt_record").isNull() & F.col("doc.acList").isNotNull())
-    # A generator picks the elements of readable bodies; a filter on the parsed
-    # document would be pushed below the parse and parse each body again.
-    items = F.when(F.col("readable"), F.col("doc.acList"))
-    return docs.select(id_col, "readable", F.posexplode_outer(items).alias("seq", "record")).select(
-        id_col,
-        F.col("seq").cast("int").alias("seq"),
-        F.when(F.col("seq").isNotNull(), _record(F.col("record"))).alias("record"),
-        "readable",
+    lists = _with_elements(snapshots, id_col, body_col).withColumn("readable", F.col("elements").isNotNull())
+    return lists.select(id_col, "readable", F.posexplode_outer("elements").alias("seq", "record")).select(
+        id_col, F.col("seq").cast("int").alias("seq"), "record", "readable"
     )
 
 
@@ -58,15 +57,10 @@ def explode_snapshots(snapshots: DataFrame, id_col: str = "snapshot_id", body_co
     ``acList`` or hold an empty one give no rows; identical bodies each give
     their own rows.
     """
-    docs = snapshots.select(id_col, _parsed(body_col).alias("doc"))
-    # The generator skips unreadable bodies itself; a filter on the parsed
-    # document would be pushed below the parse and parse each body again.
-    items = F.when(F.col("doc._corrupt_record").isNull(), F.col("doc.acList"))
-    return docs.select(id_col, F.posexplode(items).alias("seq", "record")).select(
-        id_col,
-        F.col("seq").cast("int").alias("seq"),
-        _record(F.col("record")).alias("record"),
-    )
+    lists = _with_elements(snapshots, id_col, body_col)
+    # Without the condition, a filter on the list would be pushed below the parse and parse each body again.
+    items = F.when(F.col("elements").isNotNull(), F.col("elements"))
+    return lists.select(id_col, F.posexplode(items).alias("seq", "record")).withColumn("seq", F.col("seq").cast("int"))
 
 
 def read_snapshots(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

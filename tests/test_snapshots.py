@@ -125,6 +125,16 @@ def test_archives_keep_every_complete_object(spark):
         assert (row.records, row.skipped, row.cut_off) == contents[int(row.archive_file)][1:]
 
 
+def test_elements_keep_their_type(spark):
+    # Invented lists with texts that look like other JSON values, and a body with text after it.
+    values = ["12", 12, "{x", '{"a":1}', {"a": 1}, None, "null", "[", [1, "é"], 20.1, True, '"', " "]
+    bodies = [(1, json.dumps({"acList": values})), (2, json.dumps({"acList": ['{"a":1}']})), (3, '{"acList":[{"Id":1}]}]')]
+    df = spark.createDataFrame(bodies, "snapshot_id long, body string")
+    rows = sorted(explode_snapshots(df).collect(), key=lambda r: (r.snapshot_id, r.seq))
+    assert [json.loads(r.record) for r in rows] == [*values, '{"a":1}']
+    assert [r.snapshot_id for r in unreadable_of(split_snapshots(df)).collect()] == [3]
+
+
 def test_only_whole_documents_are_split(spark):
     # Invented bodies with text after the document, and elements that are not objects.
     bodies = [(1, '{"acList":[{"Id":1}]} more'), (2, '{"acList":[{"Id":1}]}{"acList":[]}'), (3, '{"acList":["txt",5,null,[1],{"a":"b"},true]}')]
