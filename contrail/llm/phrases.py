@@ -26,6 +26,8 @@ UNKNOWN_LANGUAGE = "und"
 #: Occurrences that a task holds before it adds them up.
 _HELD = 1 << 22
 _FILTER_BITS = 26
+#: Larger tables of counts are shuffled when phrases are joined to their parts.
+_SENT_BYTES = 16 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -158,7 +160,7 @@ def _score(a: str, left: str, right: str) -> Column:
 def _with_count(phrases: DataFrame, counts: DataFrame, places: list[str], name: str) -> DataFrame:
     """Add how often the part of each phrase at ``places`` occurs."""
     part = counts.select("lang", *(F.col(own).alias(place) for own, place in zip(_places(len(places)), places)), F.col("n").alias(name))
-    return phrases.join(bounded_broadcast(part), ["lang", *places])
+    return phrases.join(bounded_broadcast(part, max_bytes=_SENT_BYTES), ["lang", *places])
 
 
 def _thresholds(pairs: DataFrame, wanted: int) -> DataFrame:

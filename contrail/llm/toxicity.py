@@ -29,9 +29,13 @@ DIMENSIONS = 8
 PART_WORDS = 1 << 15
 #: Bytes of text scored at once (or one longer text).
 SCORED_BYTES = 1 << 22
-#: Words averaged for one decision; a document is as toxic as its most toxic window.  One word
-#: at a time finds a single misspelled insult in a long harmless text.
+#: Words in the windows that vectors learn from: single words, so that one misspelled insult tells.
 WINDOW_WORDS = 1
+#: Words averaged to judge a document, besides the whole text.
+JUDGED_WINDOWS = (1, 4, 16, 64, 256)
+LEAST_WORDS = 16
+#: Words up to these log-odds count as harmless, those from 1 above as toxic, others in part.
+HARMLESS_ODDS = 0.5
 #: Random windows of each harmless document that every round learns from, besides its worst.
 HARMLESS_WINDOWS = 12
 
@@ -99,6 +103,13 @@ class TokenisedTexts(NamedTuple):
     words: np.ndarray
     first: np.ndarray
 
+    def of(self, rows: np.ndarray) -> TokenisedTexts:
+        """Only the texts at ``rows``."""
+        sizes = np.diff(self.first)[rows]
+        first = np.concatenate(([0], np.cumsum(sizes)))
+        at = np.arange(first[-1]) + np.repeat(self.first[rows] - first[:-1], sizes)
+        return TokenisedTexts(self.vocabulary, self.words[at], first)
+
 
 def tokenise(texts: pa.Array) -> TokenisedTexts:
     """Number the distinct words of a column of texts."""
@@ -142,21 +153,35 @@ def _top_windows(values: np.ndarray, words: np.ndarray, first: np.ndarray) -> tu
 
 
 class ToxicityModel(NamedTuple):
-    """Bucket vectors with a two-class softmax, and the curve from window scores to chances."""
+    """Bucket vectors with a two-class softmax, and the weights that turn a document's averages into a chance."""
 
     vectors: np.ndarray
     softmax: np.ndarray  # one row per class
-    slope: float
-    offset: float
-
-    def window_scores(self, texts: TokenisedTexts) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds of the most toxic window of each text, and its start."""
-        odds = self.vectors @ (self.softmax[1] - self.softmax[0]) + UNKNOWN_ODDS
-        return _top_windows(texts.vocabulary.means(odds), texts.words, texts.first)
+    weights: np.ndarray  # of the columns of ``averages``, then a constant
+
+    def word_odds(self, texts: TokenisedTexts) -> np.ndarray:
+        return texts.vocabulary.means(self.vectors @ (self.softmax[1] - self.softmax[0]) + UNKNOWN_ODDS)
+
+    def averages(self, texts: TokenisedTexts) -> np.ndarray:
+        """For each text, the share of toxic words in its worst window of each length and as a whole, and its length.
+
+        Shares are square roots, which tells few apart from none; the length is logarithmic.  Harmless
+        words fill up a text that is shorter than a window, and every text to LEAST_WORDS.
+        """
+        toxic = np.clip(self.word_odds(texts) - HARMLESS_ODDS, 0, 1)
+        shares = np.zeros((len(texts.first) - 1, len(JUDGED_WINDOWS) + 1))
+        for text, (start, end) in enumerate(zip(texts.first[:-1].tolist(), texts.first[1:].tolist(), strict=True)):
+            if end > start:
+                sums = np.concatenate(([0.0], np.cumsum(toxic[texts.words[start:end]])))
+                for column, size in enumerate((*JUDGED_WINDOWS, max(end - start, LEAST_WORDS))):
+                    own = min(size, end - start)
+                    shares[text, column] = (sums[own:] - sums[:-own]).max() / size
+        return np.column_stack([np.sqrt(np.maximum(shares, 0)), np.log1p(np.diff(texts.first))])
 
     def scores(self, texts: TokenisedTexts) -> np.ndarray:
-        best, _ = self.window_scores(texts)
-        return 1 / (1 + np.exp(-np.clip(self.slope * np.maximum(best, -1e6) + self.offset, -500, 500)))
+        odds = self.averages(texts) @ self.weights[:-1] + self.weights[-1]
+        # A text without words gives no reason, unless nothing was learned.
+        return np.where((np.diff(texts.first) > 0) | ~self.weights[:-1].any(), 1 / (1 + np.exp(-np.clip(odds, -500, 500))), 0.0)
 
 
 def _telling_words(texts: TokenisedTexts, labels: np.ndarray) -> np.ndarray:
@@ -170,7 +195,9 @@ def _telling_words(texts: TokenisedTexts, labels: np.ndarray) -> np.ndarray:
     return (toxic - share * seen) / np.sqrt(share * (1 - share) * seen + 1)
 
 
-def train_embeddings(texts: TokenisedTexts, labels: np.ndarray, rounds: int = 3, steps: int = 80, seed: int = 1) -> ToxicityModel:
+def train_embeddings(
+    texts: TokenisedTexts, labels: np.ndarray, rounds: int = 3, steps: int = 80, seed: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Fit bucket vectors and softmax together by gradient descent.
 
     The label of a document is put on one window of it: at first the one whose
@@ -178,13 +205,9 @@ def train_embeddings(texts: TokenisedTexts, labels: np.ndarray, rounds: int = 3,
     Some random windows of other documents join the harmless side in each round.
     """
     rng = np.random.default_rng(seed)
-    share = (labels.sum() + 1) / (len(labels) + 2)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     softmax = np.stack([-np.ones(DIMENSIONS), np.ones(DIMENSIONS)]) * 0.3
-    offset = float(np.log(share / (1 - share)))
     known = np.flatnonzero(np.diff(texts.first) > 0)
-    if len(np.unique(labels[known])) < 2:
-        return ToxicityModel(vectors, softmax, 0.0, offset)
     _, where = _top_windows(_telling_words(texts, labels), texts.words, texts.first)
     vocabulary = texts.vocabulary
     harmless = known[labels[known] == 0]
@@ -219,45 +242,66 @@ def train_embeddings(texts: TokenisedTexts, labels: np.ndarray, rounds: int = 3,
             speed_s = 0.9 * speed_s - 0.5 * slope_s
             vectors[used] += speed_v[used]
             softmax = softmax + speed_s
-        _, where = ToxicityModel(vectors, softmax, 1.0, 0.0).window_scores(texts)
-    best, _ = ToxicityModel(vectors, softmax, 1.0, 0.0).window_scores(texts)
-    return ToxicityModel(vectors, softmax, *_fit_curve(best[known], labels[known]))
+        odds = vocabulary.means(vectors @ (softmax[1] - softmax[0]))
+        _, where = _top_windows(odds, texts.words, texts.first)
+    return vectors, softmax
 
 
-def _fit_curve(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve that best turns window scores into chances (Newton steps).
+def train_model(texts: TokenisedTexts, labels: np.ndarray) -> ToxicityModel:
+    """Learn vectors from each half of the documents, and from the other half how far to trust them.
 
-    One harmless text without any known word joins every fifty texts, so that unknown words stay harmless.
+    Vectors fit the words they have seen too well; judged by those alone, unseen words in
+    long texts would raise false alarms.  The model has the vectors of both halves side by side, which
+    averages them.  If a class is missing, every text has the share of the other.
     """
-    unknown = len(odds) // 50 + 1
-    odds = np.concatenate((odds, np.full(unknown, UNKNOWN_ODDS)))
-    labels = np.concatenate((labels, np.zeros(unknown)))
-    columns = np.column_stack([odds, np.ones(len(odds))])
-    fit = np.array([1.0, 0.0])
-    for _ in range(30):
+    known = np.flatnonzero(np.diff(texts.first) > 0)
+    if len(np.unique(labels[known])) < 2:
+        share = (labels.sum() + 1) / (len(labels) + 2)
+        weights = np.append(np.zeros(len(JUDGED_WINDOWS) + 2), np.log(share / (1 - share)))
+        return ToxicityModel(np.zeros((BUCKETS, 1)), np.zeros((2, 1)), weights)
+    order = known[np.argsort(labels[known], kind="stable")]
+    halves = [order[0::2], order[1::2]]
+    if any(len(np.unique(labels[half])) < 2 for half in halves):
+        halves = [known, known]
+    unweighted = np.zeros(len(JUDGED_WINDOWS) + 3)
+    models = [ToxicityModel(*train_embeddings(texts.of(half), labels[half]), unweighted) for half in halves]
+    averages = [model.averages(texts.of(half)) for model, half in zip(models, reversed(halves), strict=True)]
+    weights = _fit_weights(np.concatenate(averages), labels[np.concatenate(halves[::-1])])
+    vectors, softmax = (np.concatenate([model[i] for model in models], axis=1) for i in range(2))
+    return ToxicityModel(vectors, softmax / 2, weights)
+
+
+def _fit_weights(averages: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton steps; weights are held back in proportion to each column's spread."""
+    middle, spread = averages.mean(axis=0), averages.std(axis=0) + 1e-9
+    columns = np.column_stack([(averages - middle) / spread, np.ones(len(averages))])
+    held_back = np.append(np.ones(len(middle)), 1e-3)
+    fit = np.zeros(columns.shape[1])
+    for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(columns @ fit, -30, 30)))
-        slope = columns.T @ (labels - chance) - 0.1 * fit
-        bend = (columns * (chance * (1 - chance))[:, None]).T @ columns + 0.1 * np.eye(2)
+        slope = columns.T @ (labels - chance) - held_back * fit
+        bend = (columns * (chance * (1 - chance))[:, None]).T @ columns + np.diag(held_back)
         fit = fit + np.clip(np.linalg.solve(bend, slope), -2, 2)
-    return max(float(fit[0]), 0.0), float(fit[1])
+    weights = fit[:-1] / spread
+    return np.append(weights, fit[-1] - weights @ middle)
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", text_col: str = "text") -> ToxicityModel:
     """Learn from a bounded sample of labelled documents: TRAINING_DOCS and TRAINING_BYTES of each class."""
     sample = labelled_sample(docs.select("doc_id", text_col), labels, label_col, TRAINING_DOCS)
     sized = sample.withColumn("_size", F.octet_length(text_col)).where("_size > 0")
-    rows = sample_rows(sized, ["label"], "_size", TRAINING_BYTES).select("label", text_col).toArrow()
+    rows = sample_rows(sized, ["label"], "_size", TRAINING_BYTES).select("label", text_col, "doc_id").toArrow().sort_by("doc_id")
     known = rows.column(0).to_numpy().astype(float)
     texts = tokenise(rows.column(1).combine_chunks())
     del rows  # the texts are no longer needed while the model learns
-    return train_embeddings(texts, known)
+    return train_model(texts, known)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Replace the text column by ``score``, the chance (0 to 1) that a document is toxic.
 
-    Every window of the whole text is scored and the worst decides.  A text without words
-    has the lowest score.  Other columns pass through; one named ``score`` is replaced.
+    Word vectors are averaged over the worst windows of several lengths and over the whole text.
+    A text without words has the lowest score.  Other columns pass through; one named ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = T.StructType([T.StructField("score", T.DoubleType())])

@@ -34,6 +34,27 @@ def test_held_out_documents_and_misspellings(labelled, documents, prose):
     assert sorted(i for i, toxic in scores if toxic) == [1, 2, 3] and len(scores) == 8
 
 
+def test_long_harmless_texts_are_not_flagged_more_often(labelled, documents, prose):
+    _, docs, labels = labelled
+    model = train_toxicity_model(docs, labels)
+    texts = [(i, prose(30 if i % 2 else 3000)) for i in range(200)]
+    flagged = [r.doc_id for r in score_toxicity(documents(texts), model).collect() if r.score >= 0.3]
+    long, short = sum(i % 2 == 0 for i in flagged), sum(i % 2 for i in flagged)
+    assert long <= short + 3 and len(flagged) <= 10
+
+
+def test_averages_match_a_plain_scan():
+    texts = tokenise(pa.array(["a b c a d", "", "b"]))
+    rng = np.random.default_rng(3)
+    model = toxicity.ToxicityModel(rng.normal(0, 3, (toxicity.BUCKETS, 2)), np.array([[0, 0], [1, 1.0]]), np.ones(8))
+    toxic = np.clip(model.word_odds(texts) - toxicity.HARMLESS_ODDS, 0, 1)
+    for row, (a, b) in enumerate(zip(texts.first[:-1], texts.first[1:], strict=True)):
+        own = toxic[texts.words[a:b]]
+        sizes = (*toxicity.JUDGED_WINDOWS, max(len(own), toxicity.LEAST_WORDS))
+        worst = [max(own[i : i + size].sum() for i in range(max(len(own) - size, 0) + 1)) / size for size in sizes]
+        assert np.allclose(model.averages(texts)[row], [*np.sqrt(worst), np.log1p(len(own))])
+
+
 @pytest.mark.parametrize("window", [1, 3])
 def test_windows_match_a_plain_scan(window, monkeypatch):
     monkeypatch.setattr(toxicity, "WINDOW_WORDS", window)
