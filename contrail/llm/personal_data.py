@@ -182,17 +182,17 @@ _TOP_LABELS = "|".join(
     ac ae af ag ai al ao aq ar at au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bw bz
     ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm dz ec ee eg er es eu
     fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu
-    ie il io iq ir it je jm jo jp ke kg kh ki km kn kp kr kw ky kz lb lc li lk lr ls lt lu lv ly
+    ie il io iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz lb lc li lk lr ls lt lu lv ly
     mc md mg mh mk ml mm mn mo mp mq mr ms mt mv mw mx mz nc nf ng ni nl np nr nu nz om
     pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sb sc sd sg sh sk sl sm sn sr ss st
-    su sv sx sy sz tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu
+    su sv sx sy sz tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk uy uz va vc ve vg vi vn vu
     wf ws ye yt za zm zw
     """.split()
 )
 #: Last labels that are everyday words too; they count only where the phrase ends with them.
 _WORD_LABELS = "|".join(
     """
-    ad am as be by do et id im in is la ma me mu my na ne no sa se si so to
+    ad am as be by do et id im in is it la ma me mu my na ne no sa se si so to us
     agency bank blog cloud club digital email group jobs life live london museum name news online page
     paris pro shop site software space store tech tel today top travel website wiki work world
     """.split()

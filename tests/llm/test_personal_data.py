@@ -66,6 +66,7 @@ def test_disguised_identifiers_map_back_to_the_source():
         ("email", "jan at example dot nl"),
         ("email", "jan at example dot com dot br"),
         ("email", "raj at example dot in"),
+        ("email", "ugo at example dot it"),
         ("card", "4111\u20131111\u20131111\u20131111"),
         ("card", "four one one one one one one one one one one one one one one one"),
         ("card", "\u0664\u0661" + "\u0661" * 14),
@@ -82,6 +83,7 @@ def test_plain_prose_has_no_finds():
         "One two three, one two three, waltz. Point de vue 2019–2020.",
         "Sept huit neuf. Das war null Punkt eins.",
         "We knew at that point it was over. Look at the dot in the middle, at the dot so small.",
+        "Held at gun point it was scary. Robbed at knife point us two ran. Look at figure dot it shows",
         "He scored 3 point 5, then 4 dot 6 dot 1.",
     ]:
         assert found(text) == []
