@@ -6,6 +6,7 @@ from contrail.functions.text import (
     log_field,
     strip_control,
     text_or_null,
+    time_from_millis,
 )
 from contrail.functions.geo import arc_km, central_angle_cos, whole_km
 
@@ -15,6 +16,7 @@ __all__ = [
     "log_field",
     "strip_control",
     "text_or_null",
+    "time_from_millis",
     "arc_km",
     "central_angle_cos",
     "whole_km",

@@ -52,3 +52,8 @@ def log_field(c) -> Column:
         .when(text.rlike('[;"\\r\\n]'), quoted)
         .otherwise(text)
     )
+
+
+def time_from_millis(millis: Column) -> Column:
+    """Epoch milliseconds as a timestamp; NULL outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(millis.between(-62135596800000, 253402300799999), millis))

@@ -179,3 +179,18 @@ def estimate_emissions(
     known, fuel = lookups_for_join(airports_lookup, fuel_lookup, max_broadcast_rows)
     extra = [c for c in keep if c not in RECORD_COLUMN_NAMES]
     return enrich_routes(routes, known, fuel, factors).select(*extra, *RECORD_COLUMN_NAMES)
+
+
+def reestimate(
+    records: DataFrame, airports_lookup: DataFrame, fuel_lookup: DataFrame, factors: EmissionFactors = DEFAULT_FACTORS
+) -> DataFrame:
+    """Estimate logged records again from their airport codes and aircraft type, used as they are.
+
+    Distance, countries, measures and emission_status are worked out anew; all other columns stay.
+    """
+    known, fuel = lookups_for_join(airports_lookup, fuel_lookup)
+    df = with_airports(records.drop("from_country", "to_country", "distance_km"), known)
+    df = with_emission_status(with_fuel_profile(with_distance(df), fuel))
+    return with_emissions(df, factors).drop(
+        "from_latitude", "from_longitude", "to_latitude", "to_longitude", "fuel_kg_per_km", "seats", "_fuel_row"
+    )

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.operators.enrich import reestimate
 from contrail.operators.log_lines import log_line
-from contrail.plans.common import emission_records, log_records
+from contrail.plans.common import airport_lookup, emission_records, fuel_lookup, log_records
 from contrail.plans.reports import (
     BAND_REPORTS,
+    LISTING_COLUMNS,
     MEAN_REPORTS,
     all_mean_reports,
     average_co2,
@@ -44,6 +46,9 @@ from contrail.workspace import new_work_dir
 
 REPORT_PREFIX = "CO2PerPax_"
 
+#: What the reports need of a log record.
+REPORT_COLUMNS = tuple(dict.fromkeys((*(column for _, column in MEAN_REPORTS), *LISTING_COLUMNS)))
+
 
 def snapshot_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw JSON record per aircraft of each readable snapshot."""
@@ -92,22 +97,33 @@ def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report(spark, out, REPORT_SCHEMA)
 
 
+def parse_log_once(spark: SparkSession, lines: DataFrame, out: str, columns: tuple[str, ...]) -> DataFrame:
+    """Parse log lines in one pass into ``out/_lines`` and return the given columns of the records, read back.
+
+    The table is partitioned by kind: ``_kind=record`` and ``_kind=reject``.  Records keep the named
+    columns, rejects their file, number and unchanged line.
+    """
+    path = f"{out}/_lines"
+    classified = classify_lines(lines.select("log_file", "line_no", "line"))
+    kept = classified.where("_kind <> 'skip'").select(
+        "_kind", "log_file", "line_no", F.when(F.col("_kind") == "reject", F.col("line")).alias("line"),
+        *(c for c in columns if c in LOG_COLUMN_NAMES),
+    )
+    schema = ", ".join(f"{name} {kind}" for name, kind in kept.drop("_kind").dtypes)
+    kept.write.partitionBy("_kind").parquet(path)
+    return spark.read.schema(f"{schema}, _kind string").parquet(path).filter(F.col("_kind") == "record").select(*columns)
+
+
 def run_emission_reports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Parse an emission log once and write the seven mean reports and three distance listings under ``out``.
 
-    The lines are parsed in one pass into ``out/_lines``, partitioned by kind:
-    ``_kind=record`` holds the typed records every report reads (only the
-    columns it needs), ``_kind=reject`` the rejected lines.  The mean reports
+    The lines are parsed in one pass (see :func:`parse_log_once`).  The mean reports
     come from one aggregation; the ten report files are written by
     concurrent jobs.  Any existing report path fails the job.  Returns the
     mean reports as (report, group_value, avg_co2_per_pax).
     """
-    lines_path, means_path = f"{out}/_lines", f"{out}/_means"
-    classified = classify_lines(lines.select("log_file", "line_no", "line"))
-    kept = classified.select("_kind", "log_file", "line_no", "line", *LOG_COLUMN_NAMES)
-    lines_schema = ", ".join(f"{name} {kind}" for name, kind in kept.drop("_kind").dtypes)
-    kept.write.partitionBy("_kind").parquet(lines_path)
-    parsed = spark.read.schema(f"{lines_schema}, _kind string").parquet(lines_path).filter(F.col("_kind") == "record").select(*LOG_COLUMN_NAMES)
+    means_path = f"{out}/_means"
+    parsed = parse_log_once(spark, lines, out, REPORT_COLUMNS)
 
     all_mean_reports(parsed, MEAN_REPORTS).write.parquet(means_path)
     means = spark.read.schema("report string, group_value string, records long, avg_co2_per_pax double").parquet(means_path)
@@ -139,17 +155,50 @@ def emission_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_reestimation(
+    spark: SparkSession, lines: DataFrame, airports_lookup: DataFrame, fuel_lookup: DataFrame, out: str
+) -> DataFrame:
+    """Estimate every record of an emission log again, after a correction of a lookup, and write the corrected log.
+
+    The old log stays as it is.  ``out/log`` holds each record once with its new distance, countries and
+    measures, ``out/estimates`` the same with file, line number, status and the old CO2 per passenger,
+    and the folder of :func:`emission_log_rejects_of` the rejected lines.  Returns the estimates.
+    """
+    records = parse_log_once(spark, lines, out, ("log_file", "line_no", *LOG_COLUMN_NAMES))
+    logged = records.withColumn("logged_co2_per_pax", F.col("co2_per_pax"))
+    reestimate(logged, airports_lookup, fuel_lookup).write.parquet(f"{out}/estimates")
+    estimates = spark.read.parquet(f"{out}/estimates")
+    write_emission_log(estimates.select(*LOG_COLUMN_NAMES), f"{out}/log")
+    return estimates.select(
+        "log_file", "line_no", "emission_status", "distance_km", "from_country", "to_country",
+        "co2_per_pax", "co2_flight_total", "flight_seats", "logged_co2_per_pax",
+    )
+
+
+def reestimate_emission_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed emission log estimated again with the landed lookups."""
+    return run_reestimation(
+        spark, read_table(spark, tables_dir, "emission_log_lines"), airport_lookup(spark, tables_dir),
+        fuel_lookup(spark, tables_dir), new_work_dir(spark, "reestimated_log"),
+    )
+
+
 def run_snapshot_ingest(spark: SparkSession, snapshots: DataFrame, out: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Split snapshots into records, archive them as JSON Lines per snapshot and publish them.
 
     Each body is parsed once into ``out/_split`` (records and a readable flag);
     from it come ``out/archive`` (JSON Lines per snapshot), ``out/topic``
-    (messages, unless Kafka servers are given) and ``out/unreadable`` (ids of
-    snapshots whose body does not parse or has no aircraft list).  Returns the records.
+    (messages, unless Kafka servers are given), ``out/unreadable`` (ids of
+    snapshots whose body does not parse or has no aircraft list) and ``out/counts`` (snapshots,
+    unreadable ones and records).  Returns the records.
     """
     split_snapshots(snapshots.select("snapshot_id", "body")).write.parquet(f"{out}/_split")
     split = spark.read.parquet(f"{out}/_split")
     unreadable_of(split).write.parquet(f"{out}/unreadable")
+    split.agg(
+        F.count_if(F.coalesce(F.col("seq"), F.lit(0)) == 0).alias("snapshots"),
+        F.count_if(~F.col("readable")).alias("unreadable"), F.count("seq").alias("records"),
+    ).write.parquet(f"{out}/counts")
     records = records_of(split)
     write_archive(records, f"{out}/archive")
     publish(to_messages(records, FLIGHT_TOPIC, "record"), folder=f"{out}/topic", bootstrap_servers=bootstrap_servers)

@@ -111,3 +111,21 @@ OBSERVATION_SCHEMA = T.StructType([
     T.StructField("position_time", T.TimestampType(), True),
     T.StructField("received_at", T.TimestampType(), True),
 ])
+
+# Positions landed from the topic: text fields first, then where and when.
+LANDED_POSITION_SCHEMA = T.StructType(
+    [T.StructField("aircraft_id", T.LongType(), True)]
+    + [T.StructField(name, T.StringType(), True) for name in (
+        "icao_hex", "registration", "call_sign", "from_raw", "to_raw", "aircraft_type", "aircraft_model",
+        "aircraft_manufacturer", "operated_by", "operated_by_icao", "airline_country", "number_of_engines", "aircraft_year",
+    )]
+    + [
+        T.StructField("latitude", T.DoubleType(), True),
+        T.StructField("longitude", T.DoubleType(), True),
+        T.StructField("altitude", T.LongType(), True),
+        T.StructField("speed", T.DoubleType(), True),
+        T.StructField("on_ground", T.BooleanType(), True),
+        T.StructField("position_time", T.TimestampType(), True),
+        T.StructField("position_date", T.DateType(), True),
+    ]
+)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.enrich import enrich_routes, lookups_for_join
 from contrail.operators.routes import project_routes, route_present
-from contrail.schemas import LOG_COLUMN_NAMES, RECORD_COLUMN_NAMES
+from contrail.schemas import LOG_COLUMN_NAMES, POSITION_FIELDS, RECORD_COLUMN_NAMES, WIRE_FIELDS
 from contrail.operators.log_lines import log_line
 from contrail.settings import DEFAULT_FACTORS, DEFAULT_TRIGGER, EMISSION_TOPIC, EmissionFactors
 from contrail.sinks.messages import publish, to_messages
@@ -31,15 +31,18 @@ class Lookups:
         return cls(known_airports=known, fuel=fuel)
 
 
-def message_records(messages: DataFrame, lookups: Lookups, factors: EmissionFactors = DEFAULT_FACTORS) -> DataFrame:
+def message_records(
+    messages: DataFrame, lookups: Lookups, factors: EmissionFactors = DEFAULT_FACTORS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Emission records of the messages that decode to one JSON object and name both route ends.
 
     Works on a stream or a table; nothing is de-duplicated, so retried
-    messages give repeated records.
+    messages give repeated records.  ``keep`` names columns of POSITION_FIELDS to carry in front.
     """
-    decoded = decode_flights(messages.select("value"))
-    routes = project_routes(decoded_where(decoded, F.col("parsed") & route_present()))
-    return enrich_routes(routes, lookups.known_airports, lookups.fuel, factors).select(*RECORD_COLUMN_NAMES)
+    fields = tuple(f for f in POSITION_FIELDS if f in WIRE_FIELDS or f[1] in keep)
+    decoded = decode_flights(messages.select("value"), fields=fields)
+    routes = project_routes(decoded_where(decoded, F.col("parsed") & route_present()), keep)
+    return enrich_routes(routes, lookups.known_airports, lookups.fuel, factors).select(*keep, *RECORD_COLUMN_NAMES)
 
 
 def start_emission_stream(

@@ -24,10 +24,12 @@ from contrail.schemas import (
 )
 from contrail.sinks.emission_log import start_emission_log_stream
 from contrail.sources.emission_log import read_log_records
-from contrail.sources.tables import read_table_stream
+from contrail.sources.tables import read_table, read_table_stream
 from contrail.streaming.enrich import EnrichmentJob, Lookups, message_records, start_emission_stream
+from contrail.streaming.hourly import HourlyEmissionJob, allowed_delay
 from contrail.streaming.ingest import SnapshotIngestJob
 from contrail.streaming.metrics import latest_rows, running_co2_by_airline, running_route_counts, start_update_stream
+from contrail.streaming.positions import PositionLandingJob
 from contrail.streaming.topic_log import TopicLogJob
 from contrail.workspace import new_work_dir
 
@@ -148,3 +150,20 @@ def emission_log_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = start_emission_log_stream(records.select(*LOG_COLUMN_NAMES), f"{out}/log", f"{out}/checkpoint", RUN_TO_END)
     query.awaitTermination()
     return read_log_records(spark, f"{out}/log")
+
+
+def land_position_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position messages landed as a typed table by day, every distinct position once."""
+    out = new_work_dir(spark, "land_position_messages")
+    job = PositionLandingJob(spark, out)
+    job.start(_messages(spark, tables_dir), f"{out}/checkpoint", RUN_TO_END).awaitTermination()
+    return job.positions()
+
+
+def co2_by_operator_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, flights and their CO2 by operator and hour of position time, late messages included."""
+    out = new_work_dir(spark, "co2_by_operator_hour")
+    delay = allowed_delay(read_table(spark, tables_dir, "observations"))
+    job = HourlyEmissionJob(spark, _lookups(spark, tables_dir), out, delay)
+    job.start(_messages(spark, tables_dir), f"{out}/checkpoint", RUN_TO_END).awaitTermination()
+    return job.totals()
