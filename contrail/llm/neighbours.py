@@ -10,13 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.llm.staging import Staging
+from contrail.operators.lookup_join import bounded_broadcast
 from contrail.sources.tables import read_table
 
 NEIGHBOURS = 20
-#: Vectors that lists and probes are fitted on, at most about.
+#: Vectors that lists and probes are fitted on, at most about; each list of a larger table is divided
+#: by a sample of its own.
 SAMPLE_ROWS = 20_000
-#: Sample vectors per list.
+#: Sample vectors per list, and fewest per part of a divided list.
 LIST_SAMPLE = 300
+PART_SAMPLE = 40
+#: Vectors compared with all centres at once.
+_COMPARED_ROWS = 1000
 #: Share of the sample's true neighbours that the probed lists must hold.
 TARGET_RECALL = 0.97
 #: Dimensions added between two tests, and standard deviations at which a candidate is given up.
@@ -27,40 +33,90 @@ SHARD_ROWS = 20_000
 
 
 class Lists(NamedTuple):
-    """Centres of the inverted lists, and how many lists each query probes."""
+    """Inverted lists in two levels: list i is divided into the parts first[i] to first[i + 1]."""
 
-    centres: np.ndarray
-    probes: int
+    lists: np.ndarray  # centres
+    first: np.ndarray
+    parts: np.ndarray  # centres
+    probes: int  # parts that a query looks into
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
-        """The list of each vector, by Euclidean distance."""
-        return (vectors @ self.centres.T - 0.5 * (self.centres**2).sum(axis=1)).argmax(axis=1)
-
-    def probed(self, queries: np.ndarray) -> np.ndarray:
-        """The lists whose centres have the largest inner product with each query."""
-        return np.argsort(-(queries @ self.centres.T), axis=1, kind="stable")[:, : self.probes]
-
-
-def fit_lists(sample: np.ndarray, seed: int = 1) -> Lists:
-    """K-means centres, and the fewest probes that reach TARGET_RECALL within the sample."""
-    rng = np.random.default_rng(seed)
-    n = max(len(sample) // LIST_SAMPLE, 1)
-    if n == 1:
-        return Lists(np.zeros((1, sample.shape[1])), 1)
-    lists = Lists(sample[rng.choice(len(sample), n, replace=False)], n)
-    for _ in range(10):
-        own = lists.assign(sample)
-        sums = np.zeros_like(lists.centres)
-        np.add.at(sums, own, sample)
-        counts = np.bincount(own, minlength=n)[:, None]
-        lists = lists._replace(centres=np.where(counts > 0, sums / np.maximum(counts, 1), lists.centres))
-    queries = rng.choice(len(sample), min(400, len(sample)), replace=False)
-    scores = sample[queries] @ sample.T
-    scores[np.arange(len(queries)), queries] = -np.inf
-    nearest = np.argpartition(-scores, NEIGHBOURS, axis=1)[:, :NEIGHBOURS]
-    place = np.argsort(lists.probed(sample[queries]), axis=1)
-    needed = np.sort(place[np.arange(len(queries))[:, None], lists.assign(sample)[nearest]].ravel())
-    return lists._replace(probes=int(needed[int(np.ceil(TARGET_RECALL * len(needed))) - 1]) + 1)
+        """The part of each vector: the nearest of its nearest list, by Euclidean distance."""
+        own = _nearest(self.lists, vectors)
+        found = self.first[own]
+        for number in np.unique(own[np.diff(self.first)[own] > 1]):
+            rows = np.flatnonzero(own == number)
+            found[rows] += _nearest(self.parts[self.first[number] : self.first[number + 1]], vectors[rows])
+        return found
+
+    def ranked(self, queries: np.ndarray) -> np.ndarray:
+        """All parts for each query, those first whose centres have the largest inner product with it."""
+        return np.argsort(-(queries @ self.parts.T), axis=1, kind="stable")
+
+    def with_probes(self, sample: np.ndarray, seed: int = 1) -> Lists:
+        """The fewest probes that reach TARGET_RECALL within the sample."""
+        queries = np.random.default_rng(seed).choice(len(sample), min(400, len(sample)), replace=False)
+        if len(self.parts) == 1 or len(sample) <= NEIGHBOURS:
+            return self._replace(probes=len(self.parts))
+        scores = sample[queries] @ sample.T
+        scores[np.arange(len(queries)), queries] = -np.inf
+        nearest = np.argpartition(-scores, NEIGHBOURS, axis=1)[:, :NEIGHBOURS]
+        place = np.argsort(self.ranked(sample[queries]), axis=1)
+        needed = np.sort(place[np.arange(len(queries))[:, None], self.assign(sample)[nearest]].ravel())
+        return self._replace(probes=int(needed[int(np.ceil(TARGET_RECALL * len(needed))) - 1]) + 1)
+
+
+def _nearest(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (vectors @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1)
+
+
+def k_means(sample: np.ndarray, n: int, seed: int = 1) -> np.ndarray:
+    """Centres of ``n`` groups."""
+    centres = sample[np.random.default_rng(seed).choice(len(sample), n, replace=False)] if n > 1 else np.zeros((1, sample.shape[1]))
+    for _ in range(10 if n > 1 else 0):
+        own = _nearest(centres, sample)
+        order = np.argsort(own, kind="stable")
+        counts = np.bincount(own, minlength=n)
+        used = np.flatnonzero(counts)
+        centres[used] = np.add.reduceat(sample[order], np.cumsum(counts)[used] - counts[used]) / counts[used, None]
+    return centres
+
+
+def fit_lists(sample: np.ndarray) -> Lists:
+    """One list for LIST_SAMPLE vectors of the sample, not yet divided."""
+    centres = k_means(sample, max(len(sample) // LIST_SAMPLE, 1))
+    return Lists(centres, np.arange(len(centres) + 1), centres, 1).with_probes(sample)
+
+
+def divide_lists(lists: Lists, sample: np.ndarray, vectors: DataFrame, rows: int) -> Lists:
+    """Divide lists so that the number of parts grows with the square root of the table.
+
+    Every list is divided in a task of its own, by at most about SAMPLE_ROWS of its vectors.
+    """
+    held = np.bincount(lists.assign(sample), minlength=len(lists.lists)) / len(sample)
+    wanted = len(lists.lists) * (rows / SAMPLE_ROWS) ** 0.5 * held
+    parts = np.clip(np.ceil(wanted), 1, SAMPLE_ROWS // PART_SAMPLE).astype(int)
+    shares = np.minimum(SAMPLE_ROWS / np.maximum(held * rows, 1), 1)
+    dimensions = sample.shape[1]
+
+    def choose(stream):
+        for batch in stream:
+            own = lists.assign(_matrix(batch.column(1), dimensions))
+            use = pa.array((batch.column(0).to_numpy() < shares[own]) & (parts[own] > 1))
+            yield pa.RecordBatch.from_arrays([pa.array(own).filter(use), batch.column(1).filter(use)], names=["list", "vector"])
+
+    def divide(group: pa.Table) -> pa.Table:
+        own, number = _matrix(group.column("vector"), dimensions), group.column("list")[0].as_py()
+        centres = k_means(own, int(min(parts[number], max(len(own) // PART_SAMPLE, 1))))
+        return pa.table([np.full(len(centres), number), pa.array(centres.tolist())], names=["list", "centre"])
+
+    chance = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 20)) / float(1 << 20)
+    chosen = vectors.select(chance.alias("chance"), "vector").mapInArrow(choose, f"list long, vector {vectors.schema['vector'].dataType.simpleString()}")
+    found = chosen.groupBy("list").applyInArrow(divide, "list long, centre array<double>").toArrow()
+    numbers, centres = found["list"].to_numpy(), _matrix(found["centre"], dimensions)
+    divided = [centres[numbers == i] if (numbers == i).sum() > 1 else lists.lists[i : i + 1] for i in range(len(lists.lists))]
+    first = np.concatenate(([0], np.cumsum([len(own) for own in divided])))
+    return Lists(lists.lists, first, np.concatenate(divided), 1).with_probes(sample)
 
 
 def rotation(dimensions: int, seed: int = 1) -> np.ndarray:
@@ -123,40 +179,62 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id"
     another length than most, or without an id; of several rows with one id one takes part.
     """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
     usable = (
         vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull())
         .where(finite & F.exists(vector_col, lambda x: x != 0))
         .select(
             F.col(id_col).cast("long").alias("id"), F.expr(is_query).alias("asks"),
-            F.col(vector_col).cast("array<double>").alias("vector"),
+            F.col(vector_col).cast("array<float>" if single else "array<double>").alias("vector"),
         )
-        .dropDuplicates(["id"])
     )
+    stage = Staging(vectors.sparkSession, "neighbours")
+    # Only rows whose id is repeated are shuffled to keep one of them.
+    repeated = bounded_broadcast(stage(usable.groupBy("id").count().where("count > 1").select("id")))
+    usable = usable.join(repeated, "id", "left_anti").union(usable.join(repeated, "id", "left_semi").dropDuplicates(["id"]))
     lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     dimensions, rows = lengths or (1, 0)
     usable = usable.where(F.size("vector") == dimensions)
     share = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(min(SAMPLE_ROWS / max(rows, 1), 1) * (1 << 20))
-    lists = fit_lists(_matrix(usable.where(share).select("vector").toArrow().column(0), dimensions))
+    sample = _matrix(usable.where(share).select("vector").toArrow().column(0), dimensions)
+    lists = fit_lists(sample)
+    if rows > SAMPLE_ROWS:
+        lists = divide_lists(lists, sample, usable, rows)
     shared = vectors.sparkSession.sparkContext.broadcast((lists, rotation(dimensions)))
+    vector_type = usable.schema["vector"].dataType.simpleString()
 
     def place(stream):
         for batch in stream:
-            matrix = _matrix(batch.column(2), dimensions)
-            own = shared.value[0].assign(matrix)
-            asks = np.flatnonzero(batch.column(1).to_numpy(zero_copy_only=False).astype(bool))
-            probed = shared.value[0].probed(matrix[asks])
-            row = np.concatenate((np.arange(len(own)), np.repeat(asks, probed.shape[1])))
-            columns = [np.concatenate((own, probed.ravel())), np.arange(len(row)) >= len(own)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0]), pa.array(columns[1]), batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row))],
-                names=["list", "asks", "id", "vector"],
-            )
-
-    placed = usable.mapInArrow(place, "list long, asks boolean, id long, vector array<double>")
-    shards = placed.where("not asks").groupBy("list").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
-    own = F.array(F.pmod(F.xxhash64("id"), F.col("shards")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("shards") - 1)
-    dealt = placed.join(shards, "list").withColumn("shard", F.explode(F.when(F.col("asks"), every).otherwise(own)))
+            own = shared.value[0].assign(_matrix(batch.column(2), dimensions))
+            yield pa.RecordBatch.from_arrays([pa.array(own), *batch.columns], names=["list", "id", "asks", "vector"])
+
+    placed = stage(usable.select("id", "asks", "vector").mapInArrow(place, f"list long, id long, asks boolean, vector {vector_type}"))
+    sizes = np.zeros(len(lists.parts), np.int64)
+    for row in placed.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    shards = -(-sizes // SHARD_ROWS)
+
+    def probe(stream):
+        """Send each query to its best lists, and to further ones until they hold enough vectors."""
+        for batch in stream:
+            for start in range(0, len(batch), _COMPARED_ROWS):
+                part = batch.slice(start, _COMPARED_ROWS)
+                ranked = shared.value[0].ranked(_matrix(part.column(1), dimensions))
+                before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
+                use = (np.arange(ranked.shape[1]) < lists.probes) | (before <= NEIGHBOURS)
+                query, place = np.nonzero(use & (sizes[ranked] > 0))
+                own = ranked[query, place]
+                times = shards[own]
+                shard = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                taken = part.take(pa.array(np.repeat(query, times)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, times)), pa.array(shard), *taken.columns], names=["list", "shard", "id", "vector"])
+
+    asking = placed.where("asks").select("id", "vector").mapInArrow(probe, f"list long, shard long, id long, vector {vector_type}")
+    split = vectors.sparkSession.createDataFrame([(i, int(n)) for i, n in enumerate(shards)], "list long, shards int")
+    held = placed.join(F.broadcast(split), "list").select(  # one row for each list
+        "list", F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard"), F.lit(False).alias("asks"), "id", "vector"
+    )
+    dealt = held.union(asking.select("list", "shard", F.lit(True), "id", "vector"))
 
     def search(group: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -170,7 +248,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id"
                 found.append((np.full(len(near), own_id), near, scores))
         return pa.table([np.concatenate(x) for x in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
-    near = dealt.select("list", "shard", "asks", "id", "vector").groupBy("list", "shard").applyInArrow(
+    near = dealt.groupBy("list", "shard").applyInArrow(
         search, "query_id long, vec_id long, score double"
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -58,4 +58,30 @@ def test_scan_keeps_the_best():
         kept += len(scanner.scan(vectors[query], scores[:160]))
         right += len(set(scanner.best(vectors[query], ids, query)[0]) & set(np.argsort(-scores)[:20]))
     assert right >= 0.98 * 50 * 20 and kept < 0.2 * 50 * 3000
-    assert fit_lists(vectors).probes <= len(fit_lists(vectors).centres) == 10
+    assert fit_lists(vectors).probes <= len(fit_lists(vectors).parts) == 10
+
+
+def test_lists_grow_with_the_table_and_recall_stays(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE_ROWS", 1500)
+    parts = []
+    keep = neighbours.divide_lists
+    monkeypatch.setattr(neighbours, "divide_lists", lambda *a: parts.append(keep(*a)) or parts[-1])
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 16)) * 2
+    for n in (3000, 12_000):
+        rows = [(i, (centres[i % 40] + rng.normal(size=16)).tolist()) for i in range(n)]
+        found = {}
+        for r in nearest_neighbours(table(spark, rows), f"vec_id % {n // 40} = 0").collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        assert len(found) == 40 and all(len(near) == 20 for near in found.values())
+        assert sum(len(near & set(exact(rows, q))) for q, near in found.items()) >= 0.9 * 20 * 40
+    assert len(parts[1].parts) > 1.4 * len(parts[0].parts) > 5
+
+
+def test_a_small_outlying_cluster_gets_all_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SAMPLE", 5)
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(size=8) * 0.1 + 1).tolist()) for i in range(1, 2000)]
+    rows += [(10_000 * i, (rng.normal(size=8) * 0.01 - 50).tolist()) for i in range(1, 8)]
+    found = nearest_neighbours(table(spark, rows), "vec_id % 10000 = 0").collect()
+    assert len(found) == 7 * 20
