@@ -22,7 +22,7 @@ SAMPLE_ROWS = 20_000
 LIST_SAMPLE = 300
 PART_SAMPLE = 40
 #: Vectors compared with all centres at once.
-_COMPARED_ROWS = 1000
+_COMPARED_ROWS = 250
 #: Share of the sample's true neighbours that the probed lists must hold.
 TARGET_RECALL = 0.97
 #: Dimensions added between two tests, and standard deviations at which a candidate is given up.
@@ -91,7 +91,8 @@ def fit_lists(sample: np.ndarray) -> Lists:
 def divide_lists(lists: Lists, sample: np.ndarray, vectors: DataFrame, rows: int) -> Lists:
     """Divide lists so that the number of parts grows with the square root of the table.
 
-    Every list is divided in a task of its own, by at most about SAMPLE_ROWS of its vectors.
+    Every list is divided in a task of its own, by at most about SAMPLE_ROWS of its vectors.  Vectors
+    without clusters gain nothing from it: lists stay whole unless their parts save a tenth of the search.
     """
     held = np.bincount(lists.assign(sample), minlength=len(lists.lists)) / len(sample)
     wanted = len(lists.lists) * (rows / SAMPLE_ROWS) ** 0.5 * held
@@ -116,7 +117,8 @@ def divide_lists(lists: Lists, sample: np.ndarray, vectors: DataFrame, rows: int
     numbers, centres = found["list"].to_numpy(), _matrix(found["centre"], dimensions)
     divided = [centres[numbers == i] if (numbers == i).sum() > 1 else lists.lists[i : i + 1] for i in range(len(lists.lists))]
     first = np.concatenate(([0], np.cumsum([len(own) for own in divided])))
-    return Lists(lists.lists, first, np.concatenate(divided), 1).with_probes(sample)
+    finer = Lists(lists.lists, first, np.concatenate(divided), 1).with_probes(sample)
+    return finer if finer.probes / len(finer.parts) < 0.9 * lists.probes / len(lists.parts) else lists
 
 
 def rotation(dimensions: int, seed: int = 1) -> np.ndarray:
@@ -139,10 +141,11 @@ class Scanner:
         self.blocks = [np.ascontiguousarray(turned[:, a:b]) for a, b in zip(self.cuts[:-1], self.cuts[1:], strict=True)]
         self.norms = np.linalg.norm(vectors, axis=1)
 
-    def scan(self, query: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """Rows that may be among the best, given exact scores of some candidates."""
+    def scan(self, query: np.ndarray, known: np.ndarray, least: float = -np.inf) -> np.ndarray:
+        """Rows that may be among the best, given exact scores of some candidates and the least useful score."""
         turned = query @ self.turn
-        least = np.partition(known, -NEIGHBOURS)[-NEIGHBOURS] if len(known) >= NEIGHBOURS else -np.inf
+        if len(known) >= NEIGHBOURS:
+            least = max(least, np.partition(known, -NEIGHBOURS)[-NEIGHBOURS])
         rows, scores = np.arange(len(self.vectors)), np.zeros(len(self.vectors))
         reach = np.linalg.norm(query) * self.norms
         spread = np.sqrt(reach**2 + np.minimum(np.abs(least), reach) ** 2)
@@ -154,13 +157,14 @@ class Scanner:
             rows, scores = rows[keep], scores[keep]
         return rows
 
-    def best(self, query: np.ndarray, ids: np.ndarray, own_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, query: np.ndarray, ids: np.ndarray, own_id: int, least: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact scores of the best candidates, ties to the smaller id."""
         first = (self.vectors[: 8 * NEIGHBOURS] * query).sum(axis=1)[ids[: 8 * NEIGHBOURS] != own_id]
-        rows = self.scan(query, first)
+        rows = self.scan(query, first, least)
         rows = rows[ids[rows] != own_id]
         scores = (self.vectors[rows] * query).sum(axis=1)
         order = np.lexsort((ids[rows], -scores))[:NEIGHBOURS]
+        order = order[scores[order] >= least]
         return ids[rows[order]], scores[order]
 
 
@@ -200,7 +204,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id"
     lists = fit_lists(sample)
     if rows > SAMPLE_ROWS:
         lists = divide_lists(lists, sample, usable, rows)
-    shared = vectors.sparkSession.sparkContext.broadcast((lists, rotation(dimensions)))
+    shared = vectors.sparkSession.sparkContext.broadcast((lists, rotation(dimensions), sample.astype(np.float32), lists.assign(sample)))
     vector_type = usable.schema["vector"].dataType.simpleString()
 
     def place(stream):
@@ -215,36 +219,55 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id"
     shards = -(-sizes // SHARD_ROWS)
 
     def probe(stream):
-        """Send each query to its best lists, and to further ones until they hold enough vectors."""
+        """Send each query to its best lists, and to further ones until they hold enough vectors.
+
+        With it goes the score that enough vectors of the sample in these lists reach: lower ones are of no use.
+        """
+        _, _, known, list_of = shared.value
         for batch in stream:
             for start in range(0, len(batch), _COMPARED_ROWS):
                 part = batch.slice(start, _COMPARED_ROWS)
-                ranked = shared.value[0].ranked(_matrix(part.column(1), dimensions))
+                matrix = _matrix(part.column(1), dimensions)
+                ranked = shared.value[0].ranked(matrix)
                 before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
                 use = (np.arange(ranked.shape[1]) < lists.probes) | (before <= NEIGHBOURS)
+                probed = np.zeros(use.shape, bool)
+                np.put_along_axis(probed, ranked, use, axis=1)
+                least = np.full(len(part), -np.inf)
+                if len(known) > NEIGHBOURS:  # the query itself may be in the sample
+                    scores = np.where(probed[:, list_of], matrix.astype(np.float32) @ known.T, -np.inf)
+                    least = np.partition(scores, -NEIGHBOURS - 1, axis=1)[:, -NEIGHBOURS - 1].astype(float)
+                    least -= 1e-4 * np.linalg.norm(matrix, axis=1) * np.linalg.norm(known, axis=1).max()  # single precision
+                    least[~np.isfinite(least)] = -np.inf
                 query, place = np.nonzero(use & (sizes[ranked] > 0))
                 own = ranked[query, place]
                 times = shards[own]
                 shard = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                taken = part.take(pa.array(np.repeat(query, times)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, times)), pa.array(shard), *taken.columns], names=["list", "shard", "id", "vector"])
-
-    asking = placed.where("asks").select("id", "vector").mapInArrow(probe, f"list long, shard long, id long, vector {vector_type}")
+                query = np.repeat(query, times)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(own, times)), pa.array(shard), pa.array(least[query]), *part.take(pa.array(query)).columns],
+                    names=["list", "shard", "least", "id", "vector"],
+                )
+
+    asking = placed.where("asks").select("id", "vector").mapInArrow(
+        probe, f"list long, shard long, least double, id long, vector {vector_type}"
+    )
     split = vectors.sparkSession.createDataFrame([(i, int(n)) for i, n in enumerate(shards)], "list long, shards int")
     held = placed.join(F.broadcast(split), "list").select(  # one row for each list
-        "list", F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard"), F.lit(False).alias("asks"), "id", "vector"
+        "list", F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard"), F.lit(None).cast("double").alias("least"), "id", "vector"
     )
-    dealt = held.union(asking.select("list", "shard", F.lit(True), "id", "vector"))
+    dealt = held.union(asking)
 
     def search(group: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        asks = group.column("asks").combine_chunks()
+        asks = group.column("least").combine_chunks().is_valid()
         asking, held = group.filter(asks), group.filter(pc.invert(asks))
         if len(asking) and len(held):
             ids = held.column("id").to_numpy()
             scanner = Scanner(_matrix(held.column("vector"), dimensions), shared.value[1])
-            for own_id, query in zip(asking.column("id").to_pylist(), _matrix(asking.column("vector"), dimensions), strict=True):
-                near, scores = scanner.best(query, ids, own_id)
+            queries = _matrix(asking.column("vector"), dimensions)
+            for own_id, query, least in zip(asking.column("id").to_pylist(), queries, asking.column("least").to_pylist(), strict=True):
+                near, scores = scanner.best(query, ids, own_id, least)
                 found.append((np.full(len(near), own_id), near, scores))
         return pa.table([np.concatenate(x) for x in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
