@@ -21,6 +21,9 @@ SAMPLE_ROWS = 20_000
 #: Sample vectors per list, and fewest per part of a divided list.
 LIST_SAMPLE = 300
 PART_SAMPLE = 40
+#: Vectors of the sample that reach the least useful score of a query: more than are wanted, since the
+#: scan may give up some of the best.
+USEFUL = 2 * NEIGHBOURS
 #: Vectors compared with all centres at once.
 _COMPARED_ROWS = 250
 #: Share of the sample's true neighbours that the probed lists must hold.
@@ -234,9 +237,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id"
                 probed = np.zeros(use.shape, bool)
                 np.put_along_axis(probed, ranked, use, axis=1)
                 least = np.full(len(part), -np.inf)
-                if len(known) > NEIGHBOURS:  # the query itself may be in the sample
+                if len(known) > USEFUL:  # the query itself may be in the sample
                     scores = np.where(probed[:, list_of], matrix.astype(np.float32) @ known.T, -np.inf)
-                    least = np.partition(scores, -NEIGHBOURS - 1, axis=1)[:, -NEIGHBOURS - 1].astype(float)
+                    least = np.partition(scores, -USEFUL - 1, axis=1)[:, -USEFUL - 1].astype(float)
                     least -= 1e-4 * np.linalg.norm(matrix, axis=1) * np.linalg.norm(known, axis=1).max()  # single precision
                     least[~np.isfinite(least)] = -np.inf
                 query, place = np.nonzero(use & (sizes[ranked] > 0))

@@ -85,3 +85,10 @@ def test_a_small_outlying_cluster_gets_all_its_rows(spark, monkeypatch):
     rows += [(10_000 * i, (rng.normal(size=8) * 0.01 - 50).tolist()) for i in range(1, 8)]
     found = nearest_neighbours(table(spark, rows), "vec_id % 10000 = 0").collect()
     assert len(found) == 7 * 20
+
+
+def test_every_query_gets_all_its_rows_without_clusters(spark):
+    vectors = np.random.default_rng(6).normal(size=(10_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = nearest_neighbours(table(spark, list(enumerate(vectors.tolist()))), "vec_id % 20 = 0")
+    assert found.count() == 500 * 20
