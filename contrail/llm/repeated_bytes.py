@@ -41,13 +41,13 @@ class SuffixArrayFinder:
         packed = np.zeros(len(text), np.uint64)
         for i in range(8):
             packed = (packed << np.uint64(8)) | padded[i : i + len(text)]
-        order, _ = suffix_array(packed, depth=8)
-        heads = np.flatnonzero(common_prefixes(text, order, WINDOW_BYTES) < WINDOW_BYTES)
+        order, _ = suffix_array(packed, depth=8, most=WINDOW_BYTES)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         whole = np.arange(len(text)) + WINDOW_BYTES <= ends[owner]
+        order = order[whole[order]]
+        heads = np.flatnonzero(common_prefixes(text, order, WINDOW_BYTES) < WINDOW_BYTES)
         # Stretches of an anchor are in order, so the first of equal windows is the one at the smallest position.
-        first = np.minimum.reduceat(np.where(whole[order], order, len(text)), heads)
-        first = np.sort(first[first < len(text)])
+        first = np.sort(np.minimum.reduceat(order, heads))
 
         windows = np.lib.stride_tricks.sliding_window_view(text, WINDOW_BYTES)
         as_strings = lambda places: np.ascontiguousarray(windows[places]).view(f"S{WINDOW_BYTES}").reshape(-1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(values: np.ndarray, depth: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(values: np.ndarray, depth: int = 1, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Sort all suffixes by Larsson-Sadakane refinement.
 
     Suffixes are first grouped by their leading value, then every group that is
@@ -13,10 +13,12 @@ def suffix_array(values: np.ndarray, depth: int = 1) -> tuple[np.ndarray, np.nda
     and the depth doubles.  Sorted groups are never touched again.
 
     ``depth`` says how many positions one value stands for (packed values overlap).
+    With ``most``, suffixes are compared over that many positions only; those alike stay a group.
     Returns the suffixes in order and, by position, each suffix's group number (the
     place of the first member of its group).  The end of the sequence sorts first.
     """
     n = len(values)
+    most = n if most is None else most
     order = np.argsort(values)
     ranks = np.empty(n, np.int64)
     if not n:
@@ -26,9 +28,10 @@ def suffix_array(values: np.ndarray, depth: int = 1) -> tuple[np.ndarray, np.nda
     sizes = np.diff(np.append(heads, n))
     ranks[order] = np.repeat(heads, sizes)
     places = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    while len(places):
+    while len(places) and depth < most:
+        step = min(depth, most - depth)
         members = order[places]
-        ahead = members + depth
+        ahead = members + step
         reached = np.where(ahead < n, ranks[np.minimum(ahead, n - 1)] + 1, 0)
         keys = ranks[members] * (n + 1) + reached
         by_key = np.argsort(keys)
@@ -38,7 +41,7 @@ def suffix_array(values: np.ndarray, depth: int = 1) -> tuple[np.ndarray, np.nda
         sizes = np.diff(np.append(heads, len(places)))
         ranks[members] = np.repeat(places[heads], sizes)
         places = places[np.repeat(sizes > 1, sizes)]
-        depth *= 2
+        depth += step
     return order, ranks
 
 
@@ -108,37 +111,23 @@ class FMIndex:
         return found
 
 
-#: Positions that one strip of the text contributes to the common-prefix search.
-_STRIP = 256
+#: Suffixes compared at once; what is read of them stays in a core's cache.
+_STRIP = 1024
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """Length of the common prefix of each suffix, in sorted order, with the one before; at most ``most``.
+    """Length of the common prefix of each suffix in ``order`` with the one before; at most ``most``.
 
-    Kasai's walk: going from a position to the next, a common prefix shrinks by no more
-    than one.  Strips of the text are walked side by side.
+    ``order`` may hold some of the suffixes only.
     """
-    n = len(text)
-    before = np.full(n, -1, np.int64)
-    before[order[1:]] = order[:-1]
-    padded = np.concatenate((text.astype(np.int32), np.full(most + 1, -1, np.int32)))
-    found = np.zeros(n, np.int64)
-    starts = np.arange(0, n, _STRIP)
-    length = np.zeros(len(starts), np.int64)
-    for step in range(min(_STRIP, n)):
-        here = starts + step
-        here = here[here < n]
-        length = np.maximum(length[: len(here)] - 1, 0)
-        other = before[here]
-        length[other < 0] = 0
-        growing = np.flatnonzero((other >= 0) & (length < most))
-        while len(growing):
-            at = length[growing]
-            left, right = here[growing] + at, other[growing] + at
-            # Beyond the text every position is -1, which must not match itself.
-            same = (padded[left] == padded[right]) & (padded[left] >= 0)
-            growing = growing[same]
-            length[growing] += 1
-            growing = growing[length[growing] < most]
-        found[here] = length
-    return found[order]
+    heads = np.lib.stride_tricks.sliding_window_view(np.pad(text, (0, most)), most)
+    found = np.zeros(len(order), np.int64)
+    for start in range(1, len(order), _STRIP):
+        strip = heads[order[start - 1 : start + _STRIP]]
+        # The column added at the end differs always, so that equal heads count in full.
+        differ = np.ones((len(strip) - 1, most + 1), bool)
+        np.not_equal(strip[1:], strip[:-1], out=differ[:, :most])
+        found[start : start + _STRIP] = differ.argmax(axis=1)
+    # What was read beyond the end of the text does not count.
+    found[1:] = np.minimum(found[1:], len(text) - np.maximum(order[1:], order[:-1]))
+    return found

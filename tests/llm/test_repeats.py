@@ -103,6 +103,28 @@ def test_common_prefixes():
         assert found[0] == 0
 
 
+def test_common_prefixes_of_some_suffixes():
+    text = np.frombuffer(b"abcabcabd", np.uint8)
+    assert common_prefixes(text, np.array([0, 3, 6, 1]), 4).tolist() == [0, 4, 2, 0]
+    assert common_prefixes(text, np.array([3, 0]), 9).tolist() == [0, 5]
+
+
+def test_suffixes_alike_over_the_compared_length_stay_a_group():
+    rng = np.random.default_rng(4)
+    text = rng.integers(0, 2, 500)
+    for most in (1, 5, 8, 11):
+        order, ranks = suffix_array(text, most=most)
+        heads = [tuple(text[i : i + most]) for i in range(len(text))]
+        assert [heads[i] for i in order] == sorted(heads)
+        assert ranks.tolist() == [sorted(heads).index(head) for head in heads]
+
+
+def test_suffix_array_finder_on_zero_bytes():
+    stretches = [b"a" * 100, b"\0" * 250]
+    owners, windows = repeated_bytes.SuffixArrayFinder()(np.zeros(2, np.int64), stretches)
+    assert (owners.tolist(), windows.tolist()) == ([0, 1], [0, 0])
+
+
 def test_suffix_array_finder_on_near_copies():
     rng = random.Random(3)
     base = bytes(rng.choices(b"abcdefgh", k=400))
